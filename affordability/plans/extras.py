@@ -20,6 +20,7 @@ from affordability.functions.labels import (
     HEADCOUNT,
     NO_CHANGE,
     STAPLE_PATTERNS,
+    STAPLE_WORDS,
 )
 from affordability.functions.numeric import (
     growth_pct,
@@ -32,7 +33,9 @@ from affordability.functions.numeric import (
 )
 from affordability.operators import series as S
 from affordability.plans import questions as Q
+from affordability.plans import series_sql as sql
 from affordability.plans.panels import AnnualSeries
+from affordability.plans.series_sql import with_series
 from affordability.sources.tables import Sources
 
 #: Relative rank accuracy of the approximate quantiles (1 / accuracy of n).
@@ -371,3 +374,161 @@ def headcount_weighted_wage(src: Sources, calculation: int = FULL_TIME_EQUIVALEN
         weighted.cast("decimal(18,2)").alias("weighted_wage"),
     ).orderBy("year")
 
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of what the functions above return, used by the tests.
+
+STAPLE_AFFORDABILITY_ANY_CASE_SQL = Q.staple_affordability_sql(
+    " OR ".join(f"lower(food_category_name) LIKE '%{w}%'" for w in STAPLE_WORDS)
+)
+AFFORDABILITY_BY_YEAR_SQL = Q.staple_affordability_sql(Q.STAPLE_MATCH_SQL, every_year=True)
+
+_EDGE_YEARS = "(year = (SELECT min(year) FROM panel_years) OR year = (SELECT max(year) FROM panel_years))"
+
+STAPLE_AFFORDABILITY_PACK_ADJUSTED_SQL = with_series(
+    f"""SELECT a.year, w.national_avg_wage AS avg_monthly_wage_czk, a.category_code AS food_category_code,
+       a.food_category_name, a.avg_price AS price_per_pack, a.food_price_value, a.food_price_unit,
+       CAST(CAST({sql.rounded(
+           f"{sql.cents('w.national_avg_wage')} * CAST(CAST(a.food_price_value AS DECIMAL(24,6)) * 1000000 AS HUGEINT)",
+           f"{sql.cents('a.avg_price')} * 1000000",
+       )} AS DECIMAL(18,0)) * 0.01 AS DOUBLE) AS units_affordable
+FROM annual_prices a JOIN panel_mean_wage w USING (year)
+WHERE {_EDGE_YEARS.replace('year =', 'a.year =')} AND ({Q.STAPLE_MATCH_SQL.replace('food_category_name', 'a.food_category_name')})"""
+)
+
+INDUSTRY_AFFORDABILITY_SQL = with_series(
+    f"""SELECT w.year, w.industry_branch_code, w.industry_branch_name, w.avg_wages,
+       p.food_category_code, p.food_category_name, p.avg_price,
+       {sql.whole_units('w.avg_wages', 'p.avg_price')} AS quantity_affordable
+FROM wage_series w JOIN price_series p USING (year)
+WHERE {_EDGE_YEARS.replace('year =', 'w.year =')} AND ({Q.STAPLE_MATCH_SQL.replace('food_category_name', 'p.food_category_name')})"""
+)
+
+
+def _first_last_sql(source: str, code: str, name: str, value: str, first: str, last: str) -> str:
+    return with_series(
+        f"""SELECT {code}, {name}, CAST(first_year AS INTEGER) AS first_year, CAST(last_year AS INTEGER) AS last_year,
+       {first}, {last}, {sql.growth(last, first)} AS total_change_pct
+FROM (SELECT {code}, {name}, min(year) AS first_year, max(year) AS last_year,
+             arg_min({value}, year) AS {first}, arg_max({value}, year) AS {last}
+      FROM {source} WHERE {value} IS NOT NULL GROUP BY {code}, {name})"""
+    )
+
+
+INDUSTRY_WAGE_GROWTH_TOTAL_SQL = _first_last_sql(
+    "wage_series", "industry_branch_code", "industry_branch_name", "avg_wages", "first_wage", "last_wage"
+)
+CATEGORY_PRICE_GROWTH_TOTAL_SQL = _first_last_sql(
+    "price_series", "food_category_code", "food_category_name", "avg_price", "first_price", "last_price"
+)
+
+WAGE_GROWTH_RANKING_SQL = with_series(
+    f"""SELECT industry_branch_code, industry_branch_name, {sql.mean('yoy_change_pct')} AS avg_annual_growth_pct,
+       CAST(count(*) FILTER (WHERE yoy_change_pct < 0) AS BIGINT) AS declines
+FROM wage_changes WHERE yoy_change_pct IS NOT NULL
+GROUP BY industry_branch_code, industry_branch_name"""
+)
+
+PRICE_VOLATILITY_RANKING_SQL = with_series(
+    f"""SELECT food_category_code, food_category_name, changes, avg_change_pct,
+       {sql.round_double('sd')} AS stddev_change_pct
+FROM (SELECT food_category_code, food_category_name, CAST(count(*) AS BIGINT) AS changes,
+             {sql.mean('yoy_change_pct')} AS avg_change_pct,
+             stddev_samp(CAST(yoy_change_pct AS DOUBLE)) AS sd
+      FROM price_changes WHERE yoy_change_pct IS NOT NULL
+      GROUP BY food_category_code, food_category_name)
+WHERE changes >= 2"""
+)
+
+INDUSTRY_WAGE_SPREAD_SQL = with_series(
+    f"""SELECT CAST(t.year AS INTEGER) AS year, t.industry_branch_code AS top_industry_code, t.avg_wages AS top_wage,
+       b.industry_branch_code AS bottom_industry_code, b.avg_wages AS bottom_wage,
+       {sql.ratio('t.avg_wages', 'b.avg_wages')} AS spread_ratio
+FROM (SELECT *, row_number() OVER (PARTITION BY year ORDER BY avg_wages DESC, industry_branch_code) AS r
+      FROM wage_series WHERE avg_wages IS NOT NULL) t
+JOIN (SELECT *, row_number() OVER (PARTITION BY year ORDER BY avg_wages, industry_branch_code) AS r
+      FROM wage_series WHERE avg_wages IS NOT NULL) b
+  ON t.year = b.year AND t.r = 1 AND b.r = 1"""
+)
+
+YEARS_ALL_INDUSTRIES_GREW_SQL = with_series(
+    f"""SELECT year, CAST(count(*) AS BIGINT) AS industries,
+       CAST(count(*) FILTER (WHERE trend = '{DECLINE}') AS BIGINT) AS declines,
+       CAST(count(*) FILTER (WHERE trend = '{NO_CHANGE}') AS BIGINT) AS unchanged,
+       count(*) FILTER (WHERE trend = '{DECLINE}') = 0 AND count(*) FILTER (WHERE trend = '{NO_CHANGE}') = 0
+           AS all_grew
+FROM wage_trend GROUP BY year""",
+    Q.WAGE_TREND_CTE,
+)
+
+_BASE_WAGE = "(SELECT avg_national_wage FROM aligned_levels ORDER BY year LIMIT 1)"
+_BASE_PRICE = "(SELECT avg_national_price FROM aligned_levels ORDER BY year LIMIT 1)"
+
+REAL_WAGE_INDEX_SQL = with_series(
+    f"""SELECT CAST(a.year AS INTEGER) AS year, a.avg_national_wage, a.avg_national_price,
+       {sql.ratio('a.avg_national_wage', 'a.avg_national_price')} AS wage_to_price,
+       {sql.as_money(sql.rounded(
+           f"100 * {sql.cents('a.avg_national_wage')} * {sql.cents(_BASE_PRICE)}",
+           f"{sql.cents('a.avg_national_price')} * {sql.cents(_BASE_WAGE)}",
+       ))} AS "index"
+FROM aligned_levels a"""
+)
+
+CATEGORY_WAGE_GAP_SQL = with_series(
+    f"""SELECT CAST(c.year AS INTEGER) AS year, c.food_category_code, c.food_category_name,
+       c.yoy_change_pct AS price_growth_pct, g.wage_growth_pct,
+       CAST(c.yoy_change_pct - g.wage_growth_pct AS DECIMAL(18,2)) AS difference_pct,
+       (c.yoy_change_pct - g.wage_growth_pct) > {DEFAULT_THRESHOLD} AS flagged
+FROM price_changes c JOIN price_wage_gap g USING (year)
+WHERE g.wage_growth_pct IS NOT NULL"""
+)
+
+
+def _trend_sql(source: str, key: str, value: str, out: str) -> str:
+    return with_series(
+        f"""SELECT {key}, points, slope_per_year, forecast_year, intercept + slope_per_year * forecast_year AS {out}
+FROM (SELECT {key}, CAST(count(*) AS BIGINT) AS points, count(DISTINCT year) AS years,
+             regr_slope(CAST({value} AS DOUBLE), CAST(year AS DOUBLE)) AS slope_per_year,
+             regr_intercept(CAST({value} AS DOUBLE), CAST(year AS DOUBLE)) AS intercept,
+             CAST((SELECT max(year) FROM panel_years) + 1 AS INTEGER) AS forecast_year
+      FROM {source} WHERE {value} IS NOT NULL GROUP BY {key})
+WHERE years >= 2"""
+    )
+
+
+WAGE_TREND_FORECAST_SQL = _trend_sql("wage_series", "industry_branch_code", "avg_wages", "forecast_wage")
+PRICE_TREND_FORECAST_SQL = _trend_sql("price_series", "food_category_code", "avg_price", "forecast_price")
+
+EUROPE_GDP_GROWTH_SQL = with_series(
+    f"""SELECT country, CAST(year AS INTEGER) AS year, GDP, prev_GDP,
+       CASE WHEN prev_GDP <> 0 THEN {sql.round_double('((GDP - prev_GDP) / prev_GDP) * 100.0')} END AS gdp_growth_pct
+FROM (SELECT country, year, GDP, lag(GDP) OVER (PARTITION BY country ORDER BY year) AS prev_GDP
+      FROM (SELECT DISTINCT country, year, GDP FROM macro))"""
+)
+
+GDP_PER_CAPITA_RANKING_SQL = with_series(
+    """SELECT CAST(year AS INTEGER) AS year, country, gdp_per_capita,
+       CAST(rank() OVER (PARTITION BY year ORDER BY gdp_per_capita DESC) AS INTEGER) AS rank
+FROM (SELECT DISTINCT country, year, GDP / CAST(population AS DOUBLE) AS gdp_per_capita
+      FROM (SELECT DISTINCT country, year, GDP, population FROM macro) WHERE population > 0)"""
+)
+
+HEADCOUNT_WEIGHTED_WAGE_SQL = with_series(
+    f"""SELECT CAST(year AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS industries,
+       {sql.mean('w.avg_wages')} AS unweighted_wage,
+       CASE WHEN sum(h) <> 0 THEN CAST({sql.round_double('sum(CAST(w.avg_wages AS DOUBLE) * h) / sum(h)')}
+           AS DECIMAL(18,2)) END AS weighted_wage
+FROM annual_wages w JOIN heads h USING (year, industry_branch_code)
+WHERE w.avg_wages IS NOT NULL
+GROUP BY year""",
+    f"""heads AS (
+    SELECT payroll_year AS year, industry_branch_code,
+           CAST(SUM({sql.cents('value')}) AS DOUBLE) / 100.0 / CAST(count(value) AS DOUBLE) AS h
+    FROM czechia_payroll
+    WHERE value_type_code = {HEADCOUNT} AND calculation_code = {FULL_TIME_EQUIVALENT}
+      AND industry_branch_code IS NOT NULL
+    GROUP BY payroll_year, industry_branch_code
+    HAVING count(value) > 0
+)""",
+)

@@ -17,7 +17,9 @@ from affordability.functions.labels import (
     GAP_YES,
 )
 from affordability.plans import questions as Q
+from affordability.plans import series_sql as sql
 from affordability.plans.panels import AnnualSeries
+from affordability.plans.series_sql import with_series
 
 
 def wage_declines(series: AnnualSeries) -> DataFrame:
@@ -176,3 +178,71 @@ def country_lookup(economies: DataFrame, pattern: str = "Czech") -> DataFrame:
         .distinct()
         .orderBy("country")
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of what the functions above return, used by the tests.
+
+WAGE_DECLINES_SQL = with_series(f"SELECT * FROM wage_trend WHERE trend = '{DECLINE}'", Q.WAGE_TREND_CTE)
+
+SLOWEST_CATEGORY_SQL = with_series(
+    """SELECT CAST(rank AS INTEGER) AS rank, food_category_name, avg_annual_growth_pct
+FROM (SELECT *, row_number() OVER (ORDER BY avg_annual_growth_pct, food_category_name, food_category_code)
+                AS rank
+      FROM category_growth)
+WHERE rank <= 1""",
+    Q.CATEGORY_GROWTH_CTE,
+)
+
+GAP_YEARS_SQL = f"SELECT * FROM ({Q.PRICE_WAGE_GAP_SQL}) WHERE significant_gap = '{GAP_YES}'"
+
+LAGGED_EFFECT_CTE = (
+    "lagged AS (\n"
+    + "\n    UNION ALL\n".join(
+        f"""    SELECT CAST(a.year AS INTEGER) AS year, CAST({lag} AS INTEGER) AS lag_years, a.gdp_growth_pct,
+           b.wage_growth_pct, b.price_growth_pct
+    FROM gdp_comparison_filled a LEFT JOIN gdp_comparison_filled b ON b.year = a.year + {lag}"""
+        for lag in (0, 1)
+    )
+    + "\n),\n"
+    + """
+pairs AS (
+    SELECT lag_years, 'wage' AS measure, CAST(gdp_growth_pct AS DOUBLE) AS x, CAST(wage_growth_pct AS DOUBLE) AS y
+    FROM lagged WHERE gdp_growth_pct IS NOT NULL AND wage_growth_pct IS NOT NULL
+    UNION ALL
+    SELECT lag_years, 'price', CAST(gdp_growth_pct AS DOUBLE), CAST(price_growth_pct AS DOUBLE)
+    FROM lagged WHERE gdp_growth_pct IS NOT NULL AND price_growth_pct IS NOT NULL
+),
+grid AS (
+    SELECT * FROM (VALUES (0, 'wage'), (0, 'price'), (1, 'wage'), (1, 'price')) AS g(lag_years, measure)
+)"""
+)
+
+GDP_LAGGED_EFFECT_SQL = with_series("SELECT * FROM lagged WHERE lag_years = 1", LAGGED_EFFECT_CTE)
+
+GDP_CORRELATION_SQL = with_series(
+    f"""SELECT CAST(g.lag_years AS INTEGER) AS lag_years, g.measure, CAST(coalesce(s.pairs, 0) AS BIGINT) AS pairs,
+       CASE WHEN s.pairs >= 2 AND s.sx > 0 AND s.sy > 0 THEN {sql.round_double('s.cov / (s.sx * s.sy)', 4)} END
+           AS correlation
+FROM grid g LEFT JOIN (
+    SELECT lag_years, measure, count(*) AS pairs, covar_samp(x, y) AS cov,
+           stddev_samp(x) AS sx, stddev_samp(y) AS sy
+    FROM pairs GROUP BY lag_years, measure
+) s USING (lag_years, measure)""",
+    LAGGED_EFFECT_CTE,
+)
+
+GDP_WAGE_REGRESSION_SQL = with_series(
+    """SELECT CAST(g.lag_years AS INTEGER) AS lag_years, g.measure, CAST(coalesce(s.pairs, 0) AS BIGINT) AS pairs,
+       CASE WHEN s.pairs >= 2 AND s.vx > 0 THEN s.cov / s.vx END AS slope,
+       CASE WHEN s.pairs >= 2 AND s.vx > 0 THEN s.my - (s.cov / s.vx) * s.mx END AS intercept,
+       CASE WHEN s.pairs >= 2 AND s.vx > 0 AND s.vy > 0 THEN (s.cov * s.cov) / (s.vx * s.vy) END AS r_squared
+FROM grid g LEFT JOIN (
+    SELECT lag_years, measure, count(*) AS pairs, covar_samp(x, y) AS cov,
+           var_samp(x) AS vx, var_samp(y) AS vy, avg(x) AS mx, avg(y) AS my
+    FROM pairs GROUP BY lag_years, measure
+) s USING (lag_years, measure)""",
+    LAGGED_EFFECT_CTE,
+)
+
+COUNTRY_LOOKUP_SQL = "SELECT DISTINCT country FROM economies WHERE strpos(country, 'Czech') > 0"

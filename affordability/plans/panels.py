@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from affordability.functions.labels import DEFAULT_CONTINENT, FULL_TIME_EQUIVALENT, GROSS_WAGE
 from affordability.operators import series as S
+from affordability.plans.series_sql import with_series
 from affordability.sources.sinks import read_stored, replace_table
 from affordability.sources.tables import Sources
 
@@ -171,3 +172,15 @@ def panel_roundtrip(spark: SparkSession, src: Sources, dest: str) -> DataFrame:
     replace_table(panel, dest, partition_by=("year",))
     replace_table(panel, dest, partition_by=("year",))
     return read_stored(spark, dest, like=panel)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of what the functions above return, used by the tests.
+
+WAGE_PRICE_PANEL_SQL = with_series(
+    """SELECT w.year, w.industry_branch_code, w.industry_branch_name, w.avg_wages,
+       p.category_code AS food_category_code, p.food_category_name, p.food_price_value, p.food_price_unit,
+       p.avg_price
+FROM annual_wages w JOIN annual_prices p ON w.year = p.year"""
+)
+MACRO_PANEL_SQL = with_series("SELECT * FROM macro")

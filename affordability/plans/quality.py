@@ -122,3 +122,76 @@ def year_coverage(src: Sources, country: str = DEFAULT_COUNTRY) -> DataFrame:
             "in_panel"
         ),
     ).orderBy("year")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of what the functions above return, used by the tests.
+
+def _count_row(table: str, check: str, count_sql: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{check}' AS check_name, "
+        f"CAST(coalesce(({count_sql}), 0) AS BIGINT) AS violating_rows"
+    )
+
+
+def _dup_sql(table: str, key: str) -> str:
+    return f"SELECT sum(c) FROM (SELECT count(*) AS c FROM {table} GROUP BY {key}) WHERE c > 1"
+
+
+def _repeat_sql(table: str) -> str:
+    return f"SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) FROM {table}"
+
+
+VALIDATE_INPUTS_SQL = "\nUNION ALL\n".join(
+    [
+        _count_row(BRANCHES, "duplicate_key", _dup_sql(BRANCHES, "code")),
+        _count_row(CATEGORIES, "duplicate_key", _dup_sql(CATEGORIES, "code")),
+        _count_row(COUNTRIES, "duplicate_key", _dup_sql(COUNTRIES, "country")),
+        _count_row(ECONOMIES, "duplicate_key", _dup_sql(ECONOMIES, "country, year")),
+        _count_row(
+            PAYROLL,
+            "unknown_code",
+            f"SELECT count(*) FROM {PAYROLL} WHERE industry_branch_code IS NOT NULL"
+            f" AND industry_branch_code NOT IN (SELECT code FROM {BRANCHES})",
+        ),
+        _count_row(
+            PRICES,
+            "unknown_code",
+            f"SELECT count(*) FROM {PRICES} WHERE category_code NOT IN (SELECT code FROM {CATEGORIES})",
+        ),
+        _count_row(PAYROLL, "repeated_row", _repeat_sql(PAYROLL)),
+        _count_row(PRICES, "repeated_row", _repeat_sql(PRICES)),
+        _count_row(PAYROLL, "null_value", f"SELECT count(*) FROM {PAYROLL} WHERE value IS NULL"),
+        _count_row(PRICES, "null_value", f"SELECT count(*) FROM {PRICES} WHERE value IS NULL"),
+    ]
+)
+
+YEAR_COVERAGE_SQL = f"""
+WITH w AS (
+    SELECT p.payroll_year AS year, count(*) AS wage_rows,
+           count(DISTINCT p.industry_branch_code) AS industries
+    FROM {PAYROLL} p JOIN {BRANCHES} b ON p.industry_branch_code = b.code
+    WHERE p.value_type_code = 1 AND p.calculation_code = 100
+    GROUP BY p.payroll_year
+),
+pr AS (
+    SELECT CAST(year(p.date_from) AS INTEGER) AS year, count(*) AS price_rows,
+           count(DISTINCT p.category_code) AS categories
+    FROM {PRICES} p JOIN {CATEGORIES} c ON p.category_code = c.code
+    WHERE p.region_code IS NULL
+    GROUP BY 1
+),
+g AS (
+    SELECT DISTINCT year, TRUE AS has_gdp FROM {ECONOMIES}
+    WHERE country = '{DEFAULT_COUNTRY}' AND GDP IS NOT NULL
+),
+y AS (SELECT year FROM w UNION SELECT year FROM pr UNION SELECT year FROM g)
+SELECT CAST(y.year AS INTEGER) AS year,
+       CAST(coalesce(w.wage_rows, 0) AS BIGINT) AS wage_rows,
+       CAST(coalesce(pr.price_rows, 0) AS BIGINT) AS price_rows,
+       CAST(coalesce(w.industries, 0) AS BIGINT) AS industries,
+       CAST(coalesce(pr.categories, 0) AS BIGINT) AS categories,
+       coalesce(g.has_gdp, FALSE) AS has_gdp,
+       coalesce(w.industries, 0) > 0 AND coalesce(pr.categories, 0) > 0 AS in_panel
+FROM y LEFT JOIN w USING (year) LEFT JOIN pr USING (year) LEFT JOIN g USING (year)
+"""

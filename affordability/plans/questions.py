@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from affordability.functions.labels import (
+    DECLINE,
     DEFAULT_COUNTRY,
     DEFAULT_THRESHOLD,
+    GAP_NO,
+    GAP_YES,
+    INCREASE,
+    NO_CHANGE,
     STAPLE_PATTERNS,
     contains_any,
     gap_label,
@@ -26,7 +31,9 @@ from affordability.functions.numeric import (
     units_affordable,
 )
 from affordability.operators.series import with_previous
+from affordability.plans import series_sql as sql
 from affordability.plans.panels import AnnualSeries
+from affordability.plans.series_sql import with_series
 
 # ---------------------------------------------------------------- changes
 
@@ -308,3 +315,94 @@ __all__ = [
     "wage_trend",
     "year_bounds",
 ]
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of what the functions above return, used by the tests.
+
+ANNUAL_WAGES_SQL = with_series(
+    "SELECT year, industry_branch_code, industry_branch_name, avg_wages FROM annual_wages"
+)
+ANNUAL_PRICES_SQL = with_series(
+    "SELECT year, category_code, food_category_name, food_price_value, food_price_unit, avg_price"
+    " FROM annual_prices"
+)
+WAGE_SERIES_SQL = with_series("SELECT * FROM wage_series")
+PRICE_SERIES_SQL = with_series("SELECT * FROM price_series")
+WAGE_CHANGES_SQL = with_series("SELECT * FROM wage_changes")
+PRICE_CHANGES_SQL = with_series("SELECT * FROM price_changes")
+YEAR_BOUNDS_SQL = with_series(
+    "SELECT CAST(min(year) AS INTEGER) AS first_year, CAST(max(year) AS INTEGER) AS last_year FROM panel_years"
+)
+# Taken over the fanned-out panel rows, as the question defines it.
+PANEL_MEAN_WAGE_SQL = with_series(
+    f"SELECT year, {sql.mean('avg_wages')} AS national_avg_wage"
+    " FROM wage_series JOIN price_series USING (year) GROUP BY year"
+)
+STAPLE_PRICES_SQL = with_series("SELECT * FROM staple_prices")
+NATIONAL_WAGE_SQL = with_series("SELECT * FROM national_wage")
+NATIONAL_PRICE_SQL = with_series("SELECT * FROM national_price")
+ALIGNED_LEVELS_SQL = with_series(
+    "SELECT CAST(year AS INTEGER) AS year, avg_national_wage, prev_wage, avg_national_price, prev_price"
+    " FROM aligned_levels"
+)
+GDP_GROWTH_SQL = with_series("SELECT year, GDP, prev_GDP, gdp_growth_pct FROM gdp_growth")
+
+WAGE_TREND_CTE = f"""wage_trend AS (
+    SELECT year, industry_branch_name, avg_wages, prev_avg_wages, yoy_change_pct,
+           CASE WHEN yoy_change_pct < 0 THEN '{DECLINE}'
+                WHEN yoy_change_pct = 0 THEN '{NO_CHANGE}'
+                ELSE '{INCREASE}' END AS trend
+    FROM wage_changes WHERE prev_avg_wages IS NOT NULL
+)"""
+WAGE_TREND_SQL = with_series("SELECT * FROM wage_trend", WAGE_TREND_CTE)
+
+
+def staple_affordability_sql(match: str, every_year: bool = False) -> str:
+    """Reference SQL of the affordability reports for a category-name predicate."""
+    years = (
+        ""
+        if every_year
+        else "WHERE s.year = (SELECT min(year) FROM panel_years) OR s.year = (SELECT max(year) FROM panel_years)"
+    )
+    return with_series(
+        f"""SELECT s.year, w.national_avg_wage AS avg_monthly_wage_czk, s.food_category_name,
+       s.avg_price AS price_per_unit, s.food_price_unit,
+       {sql.whole_units('w.national_avg_wage', 's.avg_price')} AS quantity_affordable
+FROM staples s JOIN panel_mean_wage w USING (year)
+{years}""",
+        f"""staples AS (
+    SELECT DISTINCT year, food_category_name, food_price_unit, avg_price FROM annual_prices
+    WHERE year IN (SELECT year FROM panel_years) AND ({match})
+)""",
+    )
+
+
+STAPLE_MATCH_SQL = " OR ".join(f"food_category_name LIKE '%{p}%'" for p in STAPLE_PATTERNS)
+STAPLE_AFFORDABILITY_SQL = staple_affordability_sql(STAPLE_MATCH_SQL)
+
+CATEGORY_GROWTH_CTE = f"""category_growth AS (
+    SELECT food_category_code, food_category_name, {sql.mean('yoy_change_pct')} AS avg_annual_growth_pct
+    FROM price_changes WHERE yoy_change_pct IS NOT NULL
+    GROUP BY food_category_code, food_category_name
+)"""
+PRICE_GROWTH_RANKING_SQL = with_series(
+    "SELECT food_category_name, avg_annual_growth_pct FROM category_growth", CATEGORY_GROWTH_CTE
+)
+
+PRICE_WAGE_GAP_SQL = with_series(
+    f"""SELECT CAST(year AS INTEGER) AS year, wage_growth_pct, price_growth_pct, difference_pct,
+       CASE WHEN difference_pct > {DEFAULT_THRESHOLD} THEN '{GAP_YES}' ELSE '{GAP_NO}' END AS significant_gap
+FROM price_wage_gap"""
+)
+
+GDP_COMPARISON_SQL = with_series(
+    f"""SELECT year, GDP, gdp_growth_pct, avg_national_wage,
+       {sql.growth('avg_national_wage', 'pw')} AS wage_growth_pct,
+       avg_national_price,
+       {sql.growth('avg_national_price', 'pp')} AS price_growth_pct
+FROM (SELECT *, lag(avg_national_wage) OVER (ORDER BY year) AS pw,
+                lag(avg_national_price) OVER (ORDER BY year) AS pp
+      FROM gdp_levels WHERE prev_GDP IS NOT NULL)"""
+)
+GDP_COMPARISON_FILLED_SQL = with_series("SELECT * FROM gdp_comparison_filled")

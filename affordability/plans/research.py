@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affordability.plans import questions as Q
-from affordability.plans.panels import AnnualSeries, build_macro_panel, build_wage_price_panel
+from affordability.plans.panels import (
+    MACRO_PANEL_SQL,
+    WAGE_PRICE_PANEL_SQL,
+    AnnualSeries,
+    build_macro_panel,
+    build_wage_price_panel,
+)
 from affordability.sources.sinks import read_stored, replace_table
 from affordability.sources.tables import Sources
 
@@ -54,3 +60,24 @@ def research_run_all(spark: SparkSession, src: Sources, out_root: str) -> DataFr
         for name in RESULT_NAMES
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+# ------------------------------------------------------------ reference SQL
+# Row counts of the seven stored outputs, as DuckDB computes them.
+
+def _counted(name: str, query: str) -> str:
+    return f"SELECT '{name}' AS result_name, CAST(count(*) AS BIGINT) AS row_count FROM ({query})"
+
+
+RESEARCH_RUN_ALL_SQL = "\nUNION ALL\n".join(
+    _counted(name, query)
+    for name, query in (
+        ("panel", WAGE_PRICE_PANEL_SQL),
+        ("macro", MACRO_PANEL_SQL),
+        ("wage_trend", Q.WAGE_TREND_SQL),
+        ("staple_affordability", Q.STAPLE_AFFORDABILITY_SQL),
+        ("price_growth_ranking", Q.PRICE_GROWTH_RANKING_SQL),
+        ("price_wage_gap", Q.PRICE_WAGE_GAP_SQL),
+        ("gdp_comparison", Q.GDP_COMPARISON_SQL),
+    )
+)
