@@ -18,7 +18,9 @@ from affordability.plans import questions as Q
 from affordability.plans.panels import AnnualSeries
 from affordability.plans.research import research_run_all as _research_run_all
 from affordability.sources.sinks import run_folder
-from affordability.sources.tables import Sources, load_sources
+from affordability.sources.schemas import PAYROLL, PRICES
+from affordability.sources.tables import Sources, load_sources, stream_source
+from affordability.streaming import annual_means as ST
 
 
 def _series(spark: SparkSession, root: str) -> AnnualSeries:
@@ -264,3 +266,44 @@ def validate_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 def year_coverage(spark: SparkSession, root: str) -> DataFrame:
     return QA.year_coverage(load_sources(spark, root))
+
+
+# -------------------------------------------------------------- streams
+
+
+def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
+    base = run_folder(spark, job)
+    return f"{base}/result", f"{base}/checkpoint"
+
+
+def stream_annual_wages(spark: SparkSession, root: str) -> DataFrame:
+    """Annual wages kept by the stream after it has read the payroll table."""
+    src = load_sources(spark, root)
+    result, checkpoint = _stream_folders(spark, "stream_annual_wages")
+    ST.run_to_end(ST.start_annual_wages(spark, stream_source(root, PAYROLL), src.branches, result, checkpoint))
+    return ST.read_result(spark, result, like=annual_wages(spark, root))
+
+
+def stream_annual_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Annual prices kept by the stream after it has read the price table."""
+    src = load_sources(spark, root)
+    result, checkpoint = _stream_folders(spark, "stream_annual_prices")
+    ST.run_to_end(ST.start_annual_prices(spark, stream_source(root, PRICES), src.categories, result, checkpoint))
+    return ST.read_result(spark, result, like=annual_prices(spark, root))
+
+
+def stream_price_wage_gap(spark: SparkSession, root: str) -> DataFrame:
+    """The price-versus-wage answer kept by the stream over both fact tables."""
+    src = load_sources(spark, root)
+    result, checkpoint = _stream_folders(spark, "stream_price_wage_gap")
+    query = ST.start_price_wage_gap(
+        spark,
+        stream_source(root, PAYROLL),
+        stream_source(root, PRICES),
+        src.branches,
+        src.categories,
+        result,
+        checkpoint,
+    )
+    ST.run_to_end(query)
+    return ST.read_result(spark, result, like=price_wage_gap(spark, root)).orderBy("year")

@@ -28,7 +28,7 @@ from affordability.functions.numeric import cents_sql, money_mean_of
 PARTIAL_MEASURES = ("value_cents", "value_count", "row_count")
 
 
-def _partial_measures(value: str) -> list[Column]:
+def partial_measures(value: str) -> list[Column]:
     return [
         F.expr(f"sum({cents_sql(value)})").alias("value_cents"),
         F.count(value).alias("value_count"),
@@ -56,7 +56,7 @@ def wage_partials(
 ) -> DataFrame:
     """Per (year, industry code): sum in cents, non-NULL count, row count."""
     facts = wage_facts(payroll, value_type, calculation)
-    return facts.groupBy("year", "industry_branch_code").agg(*_partial_measures("value"))
+    return facts.groupBy("year", "industry_branch_code").agg(*partial_measures("value"))
 
 
 def price_facts(prices: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def price_facts(prices: DataFrame) -> DataFrame:
 def price_partials(prices: DataFrame) -> DataFrame:
     """Per (year, category code): sum in cents, non-NULL count, row count."""
     facts = price_facts(prices)
-    return facts.groupBy("year", "category_code").agg(*_partial_measures("value"))
+    return facts.groupBy("year", "category_code").agg(*partial_measures("value"))
 
 
 def merge_partials(partials: DataFrame, keys: tuple[str, ...]) -> DataFrame:

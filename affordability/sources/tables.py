@@ -25,6 +25,16 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def stream_source(root: str, name: str) -> str:
+    """File pattern a stream reads a source table from.
+
+    A pattern (not a plain path) lets the stream read a table stored either
+    as one Parquet file or as a folder of part files under the same name,
+    and picks up files added there later.
+    """
+    return os.path.join(root, f"{name}.parque[t]")
+
+
 def check_columns(name: str, columns) -> None:
     """Raise :class:`MissingColumnError` when a required column is absent."""
     present = set(columns)
