@@ -94,6 +94,13 @@ class PanelStore:
         batch_id = str(batch_id)
         if batch_id in self.applied_batches():
             return False
+        if self._write_partials(batch_id, payroll, prices):
+            self._refresh_years(batch_id)
+        self._commit(batch_id)
+        return True
+
+    def _write_partials(self, batch_id: str, payroll: DataFrame | None, prices: DataFrame | None) -> bool:
+        """Store the batch's partial sums in its own partition; False if empty."""
         parts = []
         if payroll is not None:
             parts.append(
@@ -109,16 +116,19 @@ class PanelStore:
                     *S.PARTIAL_MEASURES,
                 )
             )
-        if parts:
-            batch = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-            batch = batch.withColumn("batch_id", F.lit(batch_id)).select(*_PARTIAL_SCHEMA.names)
-            batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "batch_id"
-            ).parquet(self.partials_path)
-            self._refresh_years(batch_id)
-        self.spark.createDataFrame([(batch_id,)], _LEDGER_SCHEMA).write.mode("append").parquet(self.ledger_path)
+        if not parts:
+            return False
+        batch = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        batch = batch.withColumn("batch_id", F.lit(batch_id)).select(*_PARTIAL_SCHEMA.names)
+        batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+            self.partials_path
+        )
         return True
 
+    def _commit(self, batch_id: str) -> None:
+        """Record the batch as applied: the last step of :meth:`apply`."""
+        self.spark.createDataFrame([(batch_id,)], _LEDGER_SCHEMA).write.mode("append").parquet(self.ledger_path)
+
     def _refresh_years(self, batch_id: str) -> None:
         """Recompute and replace the panel rows of the years this batch touches."""
         partials = self._partials()
