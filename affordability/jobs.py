@@ -19,21 +19,19 @@ from affordability.plans.panels import AnnualSeries
 from affordability.plans.research import research_run_all as _research_run_all
 from affordability.sources.sinks import run_folder
 from affordability.sources.schemas import PAYROLL, PRICES
-from affordability.sources.tables import Sources, load_sources, stream_source
+from affordability.sources.tables import load_sources, stream_source
 from affordability.streaming import annual_means as ST
 
 
 def _series(spark: SparkSession, root: str) -> AnnualSeries:
-    return AnnualSeries.from_sources(load_sources(spark, root))
-
-
-def _macro(src: Sources) -> DataFrame:
-    return P.macro_panel(src.economies, src.countries, AnnualSeries.from_sources(src).panel_years())
+    """Annual series computed once (one scan per fact table) for the job."""
+    return AnnualSeries.from_sources(load_sources(spark, root)).checkpointed()
 
 
 def _series_and_macro(spark: SparkSession, root: str) -> tuple[AnnualSeries, DataFrame]:
     src = load_sources(spark, root)
-    return AnnualSeries.from_sources(src), _macro(src)
+    series = AnnualSeries.from_sources(src).checkpointed()
+    return series, P.macro_panel(src.economies, src.countries, series.panel_years())
 
 
 # -------------------------------------------------------------- annual series
@@ -281,7 +279,7 @@ def stream_annual_wages(spark: SparkSession, root: str) -> DataFrame:
     src = load_sources(spark, root)
     result, checkpoint = _stream_folders(spark, "stream_annual_wages")
     ST.run_to_end(ST.start_annual_wages(spark, stream_source(root, PAYROLL), src.branches, result, checkpoint))
-    return ST.read_result(spark, result, like=annual_wages(spark, root))
+    return ST.read_result(spark, result, like=AnnualSeries.from_sources(src).wages)
 
 
 def stream_annual_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -289,7 +287,7 @@ def stream_annual_prices(spark: SparkSession, root: str) -> DataFrame:
     src = load_sources(spark, root)
     result, checkpoint = _stream_folders(spark, "stream_annual_prices")
     ST.run_to_end(ST.start_annual_prices(spark, stream_source(root, PRICES), src.categories, result, checkpoint))
-    return ST.read_result(spark, result, like=annual_prices(spark, root))
+    return ST.read_result(spark, result, like=AnnualSeries.from_sources(src).prices)
 
 
 def stream_price_wage_gap(spark: SparkSession, root: str) -> DataFrame:
@@ -306,4 +304,4 @@ def stream_price_wage_gap(spark: SparkSession, root: str) -> DataFrame:
         checkpoint,
     )
     ST.run_to_end(query)
-    return ST.read_result(spark, result, like=price_wage_gap(spark, root)).orderBy("year")
+    return ST.read_result(spark, result, like=Q.price_wage_gap(AnnualSeries.from_sources(src))).orderBy("year")

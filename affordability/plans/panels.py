@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from affordability.functions.labels import DEFAULT_CONTINENT, FULL_TIME_EQUIVALENT, GROSS_WAGE
 from affordability.operators import series as S
 from affordability.plans.series_sql import with_series
-from affordability.sources.sinks import read_stored, replace_table
+from affordability.sources.sinks import ensure_checkpoint_dir, read_stored, replace_table
 from affordability.sources.tables import Sources
 
 PANEL_COLUMNS = (
@@ -81,6 +81,18 @@ class AnnualSeries:
         ).distinct()
         return cls(wages=wages, prices=prices)
 
+    def checkpointed(self) -> "AnnualSeries":
+        """Compute both series once and cut their lineage.
+
+        The series are tiny (one row per year and code) but every report
+        reads them several times, in joins, windows and scalar subqueries.
+        A reliable checkpoint (written under the session's checkpoint
+        directory, shared storage on a cluster) makes each fact table be
+        scanned exactly once per job, and survives the loss of executors.
+        """
+        ensure_checkpoint_dir(self.wages.sparkSession)
+        return AnnualSeries(wages=self.wages.checkpoint(eager=True), prices=self.prices.checkpoint(eager=True))
+
     def panel_years(self) -> DataFrame:
         return S.panel_years(self.wages, self.prices)
 

@@ -34,6 +34,24 @@ def read_stored(spark: SparkSession, path: str, like: DataFrame | None = None) -
     return df.select(*like.columns)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory, set from ``spark.checkpoint.dir``.
+
+    Only when neither is set (a local session) is a local temporary folder
+    created and used.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="affordability-")
+    spark.sparkContext.setCheckpointDir(base)
+    return spark.sparkContext.getCheckpointDir()
+
+
 def scratch_root(spark: SparkSession, *parts: str) -> str:
     """A folder for stored tables under the session's checkpoint directory.
 
