@@ -7,10 +7,38 @@ import os
 import pytest
 
 from affordability import jobs
+from affordability.plans import extras as X
+from affordability.plans import followups as FU
+from affordability.plans import panels as P
+from affordability.plans import quality as QA
+from affordability.plans import questions as Q
+from affordability.plans.panels import AnnualSeries
+from affordability.sources.tables import load_sources
 
 from tests.conftest import data_dir
 
 
+def _lazy(spark, root, name):
+    """The report built straight from the sources, without the series checkpoint."""
+    src = load_sources(spark, root)
+    series = AnnualSeries.from_sources(src)
+    macro = P.macro_panel(src.economies, src.countries, series.panel_years())
+    reports = {
+        "annual_wages": lambda: series.wages,
+        "annual_prices": lambda: series.prices,
+        "wage_trend": lambda: Q.wage_trend(series),
+        "staple_affordability": lambda: Q.staple_affordability(series),
+        "price_growth_ranking": lambda: Q.price_growth_ranking(series),
+        "price_wage_gap": lambda: Q.price_wage_gap(series),
+        "gdp_comparison": lambda: Q.gdp_comparison(series, macro),
+        "gdp_correlation": lambda: FU.gdp_correlation(series, macro),
+        "validate_inputs": lambda: QA.validate_inputs(src),
+        "approx_median_wage": lambda: X.approx_median_wage(src),
+        "headcount_weighted_wage": lambda: X.headcount_weighted_wage(src),
+    }
+    return reports[name]()
+
+
 @pytest.fixture(scope="module")
 def root(spark):
     # Show scan metadata (pushed filters, read schema) in full.
@@ -23,7 +51,7 @@ def _plan(df) -> str:
 
 
 def test_filters_and_columns_reach_the_payroll_scan(spark, root):
-    plan = _plan(jobs.annual_wages(spark, root))
+    plan = _plan(_lazy(spark, root, "annual_wages"))
     assert "EqualTo(value_type_code,1)" in plan
     assert "EqualTo(calculation_code,100)" in plan
     assert "IsNotNull(industry_branch_code)" in plan
@@ -33,12 +61,12 @@ def test_filters_and_columns_reach_the_payroll_scan(spark, root):
 
 
 def test_region_filter_reaches_the_price_scan(spark, root):
-    plan = _plan(jobs.annual_prices(spark, root))
+    plan = _plan(_lazy(spark, root, "annual_prices"))
     assert "IsNull(region_code)" in plan
 
 
 def test_aggregation_is_partial_before_the_shuffle(spark, root):
-    plan = _plan(jobs.annual_wages(spark, root))
+    plan = _plan(_lazy(spark, root, "annual_wages"))
     assert "partial_sum" in plan and "partial_count" in plan
 
 
@@ -48,7 +76,7 @@ def test_aggregation_is_partial_before_the_shuffle(spark, root):
      "gdp_correlation", "validate_inputs", "approx_median_wage", "headcount_weighted_wage"],
 )
 def test_no_python_and_no_cartesian_product(spark, root, name):
-    plan = _plan(getattr(jobs, name)(spark, root))
+    plan = _plan(_lazy(spark, root, name))
     assert "Python" not in plan
     assert "CartesianProduct" not in plan
 
@@ -84,14 +112,21 @@ JOINS = ("BroadcastHashJoin", "SortMergeJoin", "ShuffledHashJoin", "BroadcastNes
 @pytest.mark.parametrize("name", ["wage_trend", "price_wage_gap", "staple_affordability", "gdp_comparison"])
 def test_fact_rows_are_aggregated_before_any_join(spark, root, name):
     """Above every fact-table scan, an aggregate comes before any join."""
-    lines = _plan(getattr(jobs, name)(spark, root)).splitlines()
+    lines = _plan(_lazy(spark, root, name)).splitlines()
     for i in _fact_scans(lines):
         assert _first_operator_above(lines, i, ("HashAggregate",) + JOINS) == "HashAggregate", lines[i]
 
 
 def test_validation_never_shuffles_fact_rows_into_a_join(spark, root):
     """The unknown-code check may become a broadcast filter, but never a shuffle join."""
-    lines = _plan(jobs.validate_inputs(spark, root)).splitlines()
+    lines = _plan(_lazy(spark, root, "validate_inputs")).splitlines()
     for i in _fact_scans(lines):
         first = _first_operator_above(lines, i, ("HashAggregate", "SortMergeJoin", "ShuffledHashJoin"))
         assert first in ("HashAggregate", None), lines[i]
+
+
+@pytest.mark.parametrize("name", ["wage_trend", "staple_affordability", "gdp_correlation", "real_wage_index"])
+def test_jobs_read_the_checkpointed_series_not_the_fact_tables(spark, root, name):
+    """After the series checkpoint, a report's own plan scans no fact table."""
+    lines = _plan(getattr(jobs, name)(spark, root)).splitlines()
+    assert not _fact_scans(lines)
