@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from affordability.plans import detail as DT
 from affordability.plans import extras as X
 from affordability.plans import followups as FU
 from affordability.plans import panels as P
@@ -305,3 +306,20 @@ def stream_price_wage_gap(spark: SparkSession, root: str) -> DataFrame:
     )
     ST.run_to_end(query)
     return ST.read_result(spark, result, like=Q.price_wage_gap(AnnualSeries.from_sources(src))).orderBy("year")
+
+
+# -------------------------------------------------------------- finer detail
+
+
+def regional_price_spread(spark: SparkSession, root: str) -> DataFrame:
+    src = load_sources(spark, root)
+    return DT.regional_price_spread(src, AnnualSeries.from_sources(src).checkpointed())
+
+
+def quarterly_wages(spark: SparkSession, root: str) -> DataFrame:
+    src = load_sources(spark, root)
+    return DT.quarterly_wages(src, AnnualSeries.from_sources(src).checkpointed())
+
+
+def real_wage_growth(spark: SparkSession, root: str) -> DataFrame:
+    return DT.real_wage_growth(_series(spark, root))
