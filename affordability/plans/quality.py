@@ -56,6 +56,33 @@ def _per_code(facts: DataFrame, code: str) -> DataFrame:
     )
 
 
+class DuplicateKeyError(ValueError):
+    """A code list or the indicator table repeats a key."""
+
+
+def require_unique_keys(src: Sources) -> None:
+    """Opt-in check: fail when a code list or a country-year repeats.
+
+    A repeated code would multiply fact rows in the joins and a repeated
+    country-year would make the GDP lag ambiguous; the analysis never
+    removes such rows silently.  Only the four small tables are read.
+    """
+    checks = [
+        (BRANCHES, src.branches, ("code",)),
+        (CATEGORIES, src.categories, ("code",)),
+        (COUNTRIES, src.countries, ("country",)),
+        (ECONOMIES, src.economies, ("country", "year")),
+    ]
+    counts = reduce(
+        DataFrame.unionByName,
+        [duplicate_key_rows(df, key).select(F.lit(name).alias("table_name"), "n") for name, df, key in checks],
+    )
+    broken = {r.table_name: r.n for r in counts.filter(F.col("n") > 0).collect()}
+    if broken:
+        detail = ", ".join(f"{t}: {n} rows" for t, n in sorted(broken.items()))
+        raise DuplicateKeyError(f"repeated keys in {detail}")
+
+
 def validate_inputs(src: Sources) -> DataFrame:
     """Ten counts of broken keys, unknown codes, repeated rows and NULL values.
 

@@ -10,7 +10,9 @@ def build_session(master: str | None = None, app_name: str = "affordability", sh
 
     Adaptive query execution turns sort-merge joins into broadcast joins once
     the true size of a side is known, coalesces the small shuffles the annual
-    aggregates produce, and splits skewed partitions.  The web UI stays off.
+    aggregates produce, and splits skewed partitions.  Checkpoint files of
+    the annual series are removed by Spark once no DataFrame refers to them.
+    The web UI stays off.  ``conf`` keys use ``__`` for dots.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -21,6 +23,7 @@ def build_session(master: str | None = None, app_name: str = "affordability", sh
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -171,3 +171,13 @@ def test_headcount_weighting(spark):
     src = golden.build(spark, payroll=payroll)
     got = X.headcount_weighted_wage(src).first()
     assert (got.industries, got.unweighted_wage, got.weighted_wage) == (2, D("150.00"), D("125.00"))
+
+
+def test_opt_in_key_check(spark):
+    import pytest
+
+    from affordability.plans.quality import DuplicateKeyError, require_unique_keys
+
+    require_unique_keys(golden.build(spark, economies=[r for r in golden._economy_rows() if r[0] != "World"]))
+    with pytest.raises(DuplicateKeyError, match="countries"):
+        require_unique_keys(golden.build(spark, countries=golden.COUNTRIES + [golden.COUNTRIES[0]]))
