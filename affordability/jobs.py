@@ -323,3 +323,13 @@ def quarterly_wages(spark: SparkSession, root: str) -> DataFrame:
 
 def real_wage_growth(spark: SparkSession, root: str) -> DataFrame:
     return DT.real_wage_growth(_series(spark, root))
+
+
+def regional_affordability(spark: SparkSession, root: str) -> DataFrame:
+    src = load_sources(spark, root)
+    return DT.regional_affordability(src, AnnualSeries.from_sources(src).checkpointed())
+
+
+def wage_growth_vs_gdp_by_industry(spark: SparkSession, root: str) -> DataFrame:
+    series, macro = _series_and_macro(spark, root)
+    return DT.wage_growth_vs_gdp_by_industry(series, macro)

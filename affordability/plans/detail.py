@@ -12,8 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from affordability.functions.labels import FULL_TIME_EQUIVALENT, GROSS_WAGE
-from affordability.functions.numeric import growth_pct, money_mean_of
+from affordability.functions.labels import (
+    DEFAULT_COUNTRY,
+    FULL_TIME_EQUIVALENT,
+    GROSS_WAGE,
+    STAPLE_PATTERNS,
+    contains_any,
+)
+from affordability.functions.numeric import growth_pct, money_mean_of, units_affordable
 from affordability.operators import series as S
 from affordability.plans import questions as Q
 from affordability.plans import series_sql as sql
@@ -22,6 +28,24 @@ from affordability.plans.series_sql import with_series
 from affordability.sources.tables import Sources
 
 
+def regional_means(src: Sources) -> DataFrame:
+    """Mean price per calendar year, category and region, rounded to cents.
+
+    The regional rows are reduced to partial sums per key before the
+    shuffle; keys whose prices are all NULL are dropped.
+    """
+    facts = src.prices.filter(F.col("region_code").isNotNull()).select(
+        F.year("date_from").alias("year"), "category_code", "region_code", "value"
+    )
+    regional = facts.groupBy("year", "category_code", "region_code").agg(*S.partial_measures("value"))
+    return regional.select(
+        F.col("year").cast("int").alias("year"),
+        "category_code",
+        "region_code",
+        money_mean_of("value_cents", "value_count").alias("regional_price"),
+    ).filter(F.col("regional_price").isNotNull())
+
+
 def regional_price_spread(src: Sources, series: AnnualSeries | None = None) -> DataFrame:
     """Per year and category: the cheapest and dearest regional mean price.
 
@@ -31,13 +55,7 @@ def regional_price_spread(src: Sources, series: AnnualSeries | None = None) -> D
     the same year is shown beside them when there is one.
     """
     series = series or AnnualSeries.from_sources(src)
-    facts = src.prices.filter(F.col("region_code").isNotNull()).select(
-        F.year("date_from").alias("year"), "category_code", "region_code", "value"
-    )
-    regional = facts.groupBy("year", "category_code", "region_code").agg(*S.partial_measures("value"))
-    means = regional.select(
-        "year", "category_code", money_mean_of("value_cents", "value_count").alias("regional_price")
-    ).filter(F.col("regional_price").isNotNull())
+    means = regional_means(src)
     spread = means.groupBy("year", "category_code").agg(
         F.count(F.lit(1)).alias("regions"),
         F.min("regional_price").alias("min_regional_price"),
@@ -108,6 +126,92 @@ def real_wage_growth(series: AnnualSeries) -> DataFrame:
     ).orderBy("year", "industry_branch_code")
 
 
+def regional_affordability(
+    src: Sources, series: AnnualSeries | None = None, patterns=STAPLE_PATTERNS, ignore_case: bool = False
+) -> DataFrame:
+    """How many packs of each staple the national mean wage buys at each region's prices.
+
+    Every panel year is reported; the wage is the same national mean as in
+    the staple question (it exists for panel years only, so the inner join
+    on it keeps exactly those), the price is the region's own annual mean.
+    The staple categories are picked from the small category list and
+    joined to the already reduced regional means, so no fact row is
+    shuffled by category.
+    """
+    series = series or AnnualSeries.from_sources(src)
+    staples = src.categories.filter(contains_any(F.col("name"), patterns, ignore_case)).select(
+        F.col("code").alias("category_code"),
+        F.col("name").alias("food_category_name"),
+        F.col("price_unit").alias("food_price_unit"),
+    )
+    means = regional_means(src).join(staples, "category_code", "inner")
+    joined = means.join(Q.panel_mean_wage(series), "year", "inner")
+    return joined.select(
+        "year",
+        "region_code",
+        "category_code",
+        "food_category_name",
+        "food_price_unit",
+        F.col("regional_price").alias("price_per_unit"),
+        F.col("national_avg_wage").alias("avg_monthly_wage_czk"),
+        units_affordable("national_avg_wage", "regional_price").alias("quantity_affordable"),
+    ).orderBy("year", "region_code", "category_code")
+
+
+def wage_growth_vs_gdp_by_industry(
+    series: AnnualSeries, macro: DataFrame, country: str = DEFAULT_COUNTRY, lags=(0, 1)
+) -> DataFrame:
+    """Per industry and lag: correlation of its yearly wage growth with GDP growth.
+
+    GDP growth of year ``t`` is paired with the industry's wage growth of
+    year ``t + lag`` (a calendar offset; the wage growth bridges gaps as in
+    the wage trend).  The sample Pearson correlation is rounded to four
+    places and NULL with fewer than two pairs or a constant side.  Every
+    industry gets a row per lag, with 0 pairs where none exist.
+
+    GDP growth has one row per year, so the pairing is an equi-join of the
+    wage changes (years x industries) with years x lags.
+    """
+    lag_array = F.array(*[F.lit(int(lag)) for lag in lags])
+    gdp = (
+        Q.gdp_growth(macro, country)
+        .filter(F.col("gdp_growth_pct").isNotNull())
+        .select(F.col("year").alias("gdp_year"), "gdp_growth_pct", F.explode(lag_array).alias("lag_years"))
+        .withColumn("year", F.col("gdp_year") + F.col("lag_years"))
+    )
+    wages = Q.wage_changes(series)
+    pairs = wages.filter(F.col("yoy_change_pct").isNotNull()).join(gdp, "year", "inner")
+    stats = pairs.select(
+        "industry_branch_code",
+        "lag_years",
+        F.col("gdp_growth_pct").cast("double").alias("x"),
+        F.col("yoy_change_pct").cast("double").alias("y"),
+    ).groupBy("industry_branch_code", "lag_years").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.covar_samp("x", "y").alias("cov"),
+        F.stddev_samp("x").alias("sx"),
+        F.stddev_samp("y").alias("sy"),
+    )
+    corr = F.when(
+        (F.col("pairs") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),
+        F.round(F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")), 4),
+    )
+    industries = wages.select("industry_branch_code", "industry_branch_name").distinct()
+    grid = industries.select("*", F.explode(lag_array).alias("lag_years"))
+    out = grid.join(
+        stats.select("industry_branch_code", "lag_years", "pairs", corr.alias("correlation")),
+        ["industry_branch_code", "lag_years"],
+        "left",
+    )
+    return out.select(
+        "industry_branch_code",
+        "industry_branch_name",
+        F.col("lag_years").cast("int").alias("lag_years"),
+        F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs"),
+        "correlation",
+    ).orderBy("industry_branch_code", "lag_years")
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements of what the functions above return, used by the tests.
 
@@ -150,3 +254,39 @@ REAL_WAGE_GROWTH_SQL = with_series(
 FROM wage_changes w JOIN price_wage_gap g USING (year)
 WHERE w.yoy_change_pct IS NOT NULL AND g.price_growth_pct IS NOT NULL"""
 )
+
+REGIONAL_AFFORDABILITY_SQL = with_series(
+    f"""SELECT r.year, r.region_code, r.category_code, c.name AS food_category_name,
+       c.price_unit AS food_price_unit, r.regional_price AS price_per_unit,
+       w.national_avg_wage AS avg_monthly_wage_czk,
+       {sql.whole_units('w.national_avg_wage', 'r.regional_price')} AS quantity_affordable
+FROM regional r
+JOIN czechia_price_category c ON r.category_code = c.code
+JOIN panel_mean_wage w ON w.year = r.year
+WHERE r.regional_price IS NOT NULL AND ({Q.STAPLE_MATCH_SQL.replace('food_category_name', 'c.name')})""",
+    f"""regional AS (
+    SELECT CAST(year(date_from) AS INTEGER) AS year, category_code, region_code,
+           {sql.mean('value')} AS regional_price
+    FROM czechia_price WHERE region_code IS NOT NULL
+    GROUP BY 1, category_code, region_code
+)""",
+)
+
+WAGE_GROWTH_VS_GDP_BY_INDUSTRY_SQL = with_series(
+    f"""SELECT i.industry_branch_code, i.industry_branch_name, CAST(l.lag_years AS INTEGER) AS lag_years,
+       CAST(coalesce(s.pairs, 0) AS BIGINT) AS pairs,
+       CASE WHEN s.pairs >= 2 AND s.sx > 0 AND s.sy > 0 THEN {sql.round_double('s.cov / (s.sx * s.sy)', 4)} END
+           AS correlation
+FROM (SELECT DISTINCT industry_branch_code, industry_branch_name FROM wage_changes) i
+CROSS JOIN (VALUES (0), (1)) AS l(lag_years)
+LEFT JOIN (
+    SELECT w.industry_branch_code, l.lag_years, count(*) AS pairs,
+           covar_samp(CAST(g.gdp_growth_pct AS DOUBLE), CAST(w.yoy_change_pct AS DOUBLE)) AS cov,
+           stddev_samp(CAST(g.gdp_growth_pct AS DOUBLE)) AS sx,
+           stddev_samp(CAST(w.yoy_change_pct AS DOUBLE)) AS sy
+    FROM gdp_growth g CROSS JOIN (VALUES (0), (1)) AS l(lag_years)
+    JOIN wage_changes w ON w.year = g.year + l.lag_years
+    WHERE g.gdp_growth_pct IS NOT NULL AND w.yoy_change_pct IS NOT NULL
+    GROUP BY w.industry_branch_code, l.lag_years
+) s ON s.industry_branch_code = i.industry_branch_code AND s.lag_years = l.lag_years"""
+)
