@@ -134,21 +134,37 @@ def annual_prices(prices: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def panel_years(wages: DataFrame, prices: DataFrame) -> DataFrame:
-    """Years with at least one annual wage row and one annual price row."""
-    return wages.select("year").distinct().join(prices.select("year").distinct(), "year")
+    """Years with at least one annual wage row and one annual price row.
 
+    Both sides are tagged and reduced in one aggregation (a single shuffle
+    of at most one row per task and year) instead of two distincts and a join.
+    """
+    tagged = wages.select("year", F.lit(True).alias("has_wage"), F.lit(False).alias("has_price")).unionByName(
+        prices.select("year", F.lit(False).alias("has_wage"), F.lit(True).alias("has_price"))
+    )
+    return (
+        tagged.filter(F.col("year").isNotNull())
+        .groupBy("year")
+        .agg(F.bool_or("has_wage").alias("has_wage"), F.bool_or("has_price").alias("has_price"))
+        .filter(F.col("has_wage") & F.col("has_price"))
+        .select("year")
+    )
 
-def wage_series(wages: DataFrame, prices: DataFrame) -> DataFrame:
-    """Annual wage rows restricted to panel years (no fan-out)."""
-    years = prices.select("year").distinct()
+
+def wage_series(wages: DataFrame, prices: DataFrame, panel: DataFrame | None = None) -> DataFrame:
+    """Annual wage rows restricted to panel years (no fan-out).
+
+    ``panel`` may give the panel years when they are already known.
+    """
+    years = prices.select("year").distinct() if panel is None else panel
     return wages.join(years, "year", "left_semi").select(
         "year", "industry_branch_code", "industry_branch_name", "avg_wages"
     )
 
 
-def price_series(wages: DataFrame, prices: DataFrame) -> DataFrame:
+def price_series(wages: DataFrame, prices: DataFrame, panel: DataFrame | None = None) -> DataFrame:
     """Annual price rows restricted to panel years (no fan-out)."""
-    years = wages.select("year").distinct()
+    years = wages.select("year").distinct() if panel is None else panel
     return prices.join(years, "year", "left_semi").select(
         "year",
         F.col("category_code").alias("food_category_code"),

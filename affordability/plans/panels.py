@@ -48,10 +48,15 @@ MACRO_COLUMNS = (
 
 @dataclass(frozen=True)
 class AnnualSeries:
-    """Annual wage rows (``annual_wages``) and price rows (``annual_prices``)."""
+    """Annual wage rows (``annual_wages``) and price rows (``annual_prices``).
+
+    ``years`` optionally holds the panel years already computed (see
+    :meth:`checkpointed`); otherwise they are derived from the two series.
+    """
 
     wages: DataFrame
     prices: DataFrame
+    years: DataFrame | None = None
 
     @classmethod
     def from_sources(
@@ -89,18 +94,25 @@ class AnnualSeries:
         A reliable checkpoint (written under the session's checkpoint
         directory, shared storage on a cluster) makes each fact table be
         scanned exactly once per job, and survives the loss of executors.
+        The panel years (one row per year) are checkpointed with them:
+        the reports restrict, bound and join on them many times, and each
+        derivation from the series would cost two shuffles of its own.
         """
         ensure_checkpoint_dir(self.wages.sparkSession)
-        return AnnualSeries(wages=self.wages.checkpoint(eager=True), prices=self.prices.checkpoint(eager=True))
+        wages = self.wages.checkpoint(eager=True)
+        prices = self.prices.checkpoint(eager=True)
+        years = S.panel_years(wages, prices).checkpoint(eager=True)
+        return AnnualSeries(wages=wages, prices=prices, years=years)
 
     def panel_years(self) -> DataFrame:
-        return S.panel_years(self.wages, self.prices)
+        return self.years if self.years is not None else S.panel_years(self.wages, self.prices)
 
     def wage_series(self) -> DataFrame:
-        return S.wage_series(self.wages, self.prices)
+        # A wage year is a panel year exactly when it has prices.
+        return S.wage_series(self.wages, self.prices, self.years)
 
     def price_series(self) -> DataFrame:
-        return S.price_series(self.wages, self.prices)
+        return S.price_series(self.wages, self.prices, self.years)
 
     def first_year(self):
         """Smallest panel year as a lazy scalar subquery."""
