@@ -333,3 +333,7 @@ def regional_affordability(spark: SparkSession, root: str) -> DataFrame:
 def wage_growth_vs_gdp_by_industry(spark: SparkSession, root: str) -> DataFrame:
     series, macro = _series_and_macro(spark, root)
     return DT.wage_growth_vs_gdp_by_industry(series, macro)
+
+
+def regional_price_growth(spark: SparkSession, root: str) -> DataFrame:
+    return DT.regional_price_growth(load_sources(spark, root))

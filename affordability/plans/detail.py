@@ -19,7 +19,7 @@ from affordability.functions.labels import (
     STAPLE_PATTERNS,
     contains_any,
 )
-from affordability.functions.numeric import growth_pct, money_mean_of, units_affordable
+from affordability.functions.numeric import growth_pct, mean_money, money_mean_of, units_affordable
 from affordability.operators import series as S
 from affordability.plans import questions as Q
 from affordability.plans import series_sql as sql
@@ -126,6 +126,36 @@ def real_wage_growth(series: AnnualSeries) -> DataFrame:
     ).orderBy("year", "industry_branch_code")
 
 
+def regional_price_growth(src: Sources) -> DataFrame:
+    """Per region and category: the mean of the rounded yearly changes of its price.
+
+    The regional counterpart of question 3.  Each region's annual mean is
+    compared with its previous year of data (gaps bridged; a year whose
+    prices are all NULL has no mean and is bridged too), every year with
+    regional prices counts, and a region-category with a single year has
+    no change and no row.  The window runs per region and category on the
+    reduced means, one row per year.
+    """
+    means = regional_means(src)
+    changes = S.with_previous(means, "regional_price", "prev_price", ("region_code", "category_code")).select(
+        "region_code", "category_code", growth_pct("regional_price", "prev_price").alias("yoy_change_pct")
+    )
+    growth = (
+        changes.filter(F.col("yoy_change_pct").isNotNull())
+        .groupBy("region_code", "category_code")
+        .agg(
+            F.count(F.lit(1)).alias("changes"),
+            mean_money("yoy_change_pct").alias("avg_annual_growth_pct"),
+        )
+    )
+    names = src.categories.select(F.col("code").alias("category_code"), F.col("name").alias("food_category_name"))
+    return (
+        growth.join(names, "category_code", "inner")
+        .select("region_code", "category_code", "food_category_name", "changes", "avg_annual_growth_pct")
+        .orderBy("region_code", "avg_annual_growth_pct", "category_code")
+    )
+
+
 def regional_affordability(
     src: Sources, series: AnnualSeries | None = None, patterns=STAPLE_PATTERNS, ignore_case: bool = False
 ) -> DataFrame:
@@ -290,3 +320,23 @@ LEFT JOIN (
     GROUP BY w.industry_branch_code, l.lag_years
 ) s ON s.industry_branch_code = i.industry_branch_code AND s.lag_years = l.lag_years"""
 )
+
+REGIONAL_PRICE_GROWTH_SQL = with_series(
+    f"""SELECT g.region_code, g.category_code, c.name AS food_category_name, g.changes, g.avg_annual_growth_pct
+FROM (SELECT region_code, category_code, CAST(count(*) AS BIGINT) AS changes,
+             {sql.mean('yoy_change_pct')} AS avg_annual_growth_pct
+      FROM (SELECT region_code, category_code,
+                   {sql.growth('regional_price', 'prev_price')} AS yoy_change_pct
+            FROM (SELECT *, lag(regional_price) OVER (PARTITION BY region_code, category_code ORDER BY year)
+                            AS prev_price
+                  FROM regional WHERE regional_price IS NOT NULL))
+      WHERE yoy_change_pct IS NOT NULL
+      GROUP BY region_code, category_code) g
+JOIN czechia_price_category c ON g.category_code = c.code""",
+    f"""regional AS (
+    SELECT CAST(year(date_from) AS INTEGER) AS year, category_code, region_code,
+           {sql.mean('value')} AS regional_price
+    FROM czechia_price WHERE region_code IS NOT NULL
+    GROUP BY 1, category_code, region_code
+)""",
+)

@@ -103,3 +103,23 @@ def test_wage_growth_vs_gdp_by_industry_matches_brute_force(spark):
             assert abs(r.correlation - corr) <= 1e-4
     assert {r.industry_branch_name for r in rows} == {"Zemědělství", "Těžba", "Stavebnictví"}
     assert any(r.correlation is not None for r in rows)
+
+
+def test_regional_price_growth_bridges_gaps_and_null_years(spark):
+    regional = [
+        (dt.datetime(2006, 6, 1), 1, "R1", D("10.00")),
+        (dt.datetime(2007, 6, 1), 1, "R1", D("11.00")),  # +10.00 %
+        (dt.datetime(2008, 6, 1), 1, "R1", None),  # no mean in 2008: bridged
+        (dt.datetime(2009, 6, 1), 1, "R1", D("12.10")),  # +10.00 % on 2007
+        (dt.datetime(2006, 6, 1), 1, "R2", D("9.00")),  # a single year: no change, no row
+        (dt.datetime(2006, 6, 1), 3, "R1", D("20.00")),
+        (dt.datetime(2007, 6, 1), 3, "R1", D("19.00")),  # -5.00 %
+        (dt.datetime(2007, 6, 1), 99, "R1", D("5.00")),  # a code not in the list
+        (dt.datetime(2008, 6, 1), 99, "R1", D("6.00")),
+    ]
+    src = golden.build(spark, prices=_national({1: {2006: "16.00"}}) + regional)
+    got = [
+        (r.region_code, r.category_code, r.changes, r.avg_annual_growth_pct)
+        for r in DT.regional_price_growth(src).collect()
+    ]
+    assert got == [("R1", 3, 1, D("-5.00")), ("R1", 1, 2, D("10.00"))]
