@@ -43,7 +43,8 @@ def research_run_all(spark: SparkSession, src: Sources, out_root: str) -> DataFr
     paths = {name: os.path.join(out_root, name) for name in RESULT_NAMES}
     panel = build_wage_price_panel(spark, src, paths["panel"])
     macro = build_macro_panel(spark, src, paths["macro"], panel=panel)
-    series = AnnualSeries.from_panel(panel)
+    # Undo the fan-out once: every answer reads the series several times.
+    series = AnnualSeries.from_panel(panel).checkpointed()
     answers = {
         "wage_trend": Q.wage_trend(series),
         "staple_affordability": Q.staple_affordability(series),
