@@ -337,3 +337,8 @@ def wage_growth_vs_gdp_by_industry(spark: SparkSession, root: str) -> DataFrame:
 
 def regional_price_growth(spark: SparkSession, root: str) -> DataFrame:
     return DT.regional_price_growth(load_sources(spark, root))
+
+
+def regional_wage_price_gap(spark: SparkSession, root: str) -> DataFrame:
+    src = load_sources(spark, root)
+    return DT.regional_wage_price_gap(src, AnnualSeries.from_sources(src).checkpointed())

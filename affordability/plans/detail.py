@@ -14,12 +14,22 @@ from pyspark.sql import functions as F
 
 from affordability.functions.labels import (
     DEFAULT_COUNTRY,
+    DEFAULT_THRESHOLD,
     FULL_TIME_EQUIVALENT,
+    GAP_NO,
+    GAP_YES,
     GROSS_WAGE,
     STAPLE_PATTERNS,
     contains_any,
+    gap_label,
+)
+from affordability.functions.numeric import (
+    growth_gap_pct,
+    growth_pct,
+    mean_money,
+    money_mean_of,
+    units_affordable,
 )
-from affordability.functions.numeric import growth_pct, mean_money, money_mean_of, units_affordable
 from affordability.operators import series as S
 from affordability.plans import questions as Q
 from affordability.plans import series_sql as sql
@@ -156,6 +166,40 @@ def regional_price_growth(src: Sources) -> DataFrame:
     )
 
 
+def regional_wage_price_gap(
+    src: Sources, series: AnnualSeries | None = None, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Question 4 region by region: regional food price growth against wage growth.
+
+    A region's price level in a panel year is the unweighted mean of its
+    category means (categories in the code list), rounded to cents, like
+    the national level.  Each level is compared with the region's previous
+    panel year with prices (gaps bridged), and the national mean wage is
+    compared over the same two years, so both growths cover the same span.
+    The difference is taken between the unrounded growths and rounded once;
+    it is flagged when strictly above ``threshold``.
+    """
+    series = series or AnnualSeries.from_sources(src)
+    codes = src.categories.select(F.col("code").alias("category_code"))
+    means = regional_means(src).join(series.panel_years(), "year", "left_semi").join(codes, "category_code", "inner")
+    levels = means.groupBy("region_code", "year").agg(mean_money("regional_price").alias("regional_price_level"))
+    levels = S.with_previous(levels, "regional_price_level", "prev_price_level", ("region_code",))
+    levels = S.with_previous(levels, "year", "prev_year", ("region_code",)).filter(F.col("prev_year").isNotNull())
+    wage = Q.national_wage(series).select("year", F.col("avg_national_wage").alias("wage"))
+    prev_wage = wage.select(F.col("year").alias("prev_year"), F.col("wage").alias("prev_wage"))
+    joined = levels.join(wage, "year", "inner").join(prev_wage, "prev_year", "inner")
+    diff = growth_gap_pct("regional_price_level", "prev_price_level", "wage", "prev_wage")
+    return joined.select(
+        "region_code",
+        "year",
+        F.col("prev_year").cast("int").alias("prev_year"),
+        "regional_price_level",
+        growth_pct("wage", "prev_wage").alias("wage_growth_pct"),
+        growth_pct("regional_price_level", "prev_price_level").alias("price_growth_pct"),
+        diff.alias("difference_pct"),
+    ).withColumn("significant_gap", gap_label(F.col("difference_pct"), threshold)).orderBy("region_code", "year")
+
+
 def regional_affordability(
     src: Sources, series: AnnualSeries | None = None, patterns=STAPLE_PATTERNS, ignore_case: bool = False
 ) -> DataFrame:
@@ -340,3 +384,38 @@ JOIN czechia_price_category c ON g.category_code = c.code""",
     GROUP BY 1, category_code, region_code
 )""",
 )
+
+REGIONAL_WAGE_PRICE_GAP_SQL = with_series(
+    f"""SELECT region_code, year, prev_year, regional_price_level, wage_growth_pct, price_growth_pct,
+       difference_pct,
+       CASE WHEN difference_pct > {DEFAULT_THRESHOLD} THEN '{GAP_YES}' ELSE '{GAP_NO}' END AS significant_gap
+FROM (
+    SELECT l.region_code, l.year, CAST(l.prev_year AS INTEGER) AS prev_year, l.regional_price_level,
+           {sql.growth('w.avg_national_wage', 'pw.avg_national_wage')} AS wage_growth_pct,
+           {sql.growth('l.regional_price_level', 'l.prev_price_level')} AS price_growth_pct,
+           {sql.as_money(sql.rounded(
+               f"100 * ({sql.cents('l.regional_price_level')} * {sql.cents('pw.avg_national_wage')}"
+               f" - {sql.cents('w.avg_national_wage')} * {sql.cents('l.prev_price_level')})",
+               f"{sql.cents('l.prev_price_level')} * {sql.cents('pw.avg_national_wage')}",
+           ))} AS difference_pct
+    FROM (SELECT region_code, year, regional_price_level,
+                 lag(regional_price_level) OVER (PARTITION BY region_code ORDER BY year) AS prev_price_level,
+                 lag(year) OVER (PARTITION BY region_code ORDER BY year) AS prev_year
+          FROM regional_levels) l
+    JOIN national_wage w ON w.year = l.year
+    JOIN national_wage pw ON pw.year = l.prev_year
+    WHERE l.prev_year IS NOT NULL
+)""",
+    f"""regional AS (
+    SELECT CAST(year(date_from) AS INTEGER) AS year, category_code, region_code,
+           {sql.mean('value')} AS regional_price
+    FROM czechia_price WHERE region_code IS NOT NULL
+    GROUP BY 1, category_code, region_code
+),
+regional_levels AS (
+    SELECT r.region_code, r.year, {sql.mean('r.regional_price')} AS regional_price_level
+    FROM regional r JOIN czechia_price_category c ON r.category_code = c.code
+    WHERE r.regional_price IS NOT NULL AND r.year IN (SELECT year FROM panel_years)
+    GROUP BY r.region_code, r.year
+)""",
+)

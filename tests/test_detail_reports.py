@@ -123,3 +123,27 @@ def test_regional_price_growth_bridges_gaps_and_null_years(spark):
         for r in DT.regional_price_growth(src).collect()
     ]
     assert got == [("R1", 3, 1, D("-5.00")), ("R1", 1, 2, D("10.00"))]
+
+
+def test_regional_wage_price_gap_worked_values(spark):
+    regional = [
+        (dt.datetime(2005, 6, 1), 1, "R1", D("5.00")),  # 2005 is not a panel year
+        (dt.datetime(2006, 6, 1), 1, "R1", D("10.00")),
+        (dt.datetime(2006, 6, 1), 3, "R1", D("20.00")),  # level 15.00
+        (dt.datetime(2006, 6, 1), 99, "R1", D("1000.00")),  # a code not in the list
+        (dt.datetime(2007, 6, 1), 1, "R1", D("11.00")),
+        (dt.datetime(2007, 6, 1), 3, "R1", D("22.00")),  # level 16.50
+        (dt.datetime(2009, 6, 1), 1, "R1", D("20.00")),  # no 2008 row: compared with 2007
+        (dt.datetime(2006, 6, 1), 1, "R2", D("10.00")),
+        (dt.datetime(2007, 6, 1), 1, "R2", D("12.00")),
+    ]
+    prices = _national({2: {y: "15.00" for y in range(2006, 2010)}}) + regional
+    src = golden.build(spark, prices=prices)
+    got = [tuple(r) for r in DT.regional_wage_price_gap(src).collect()]
+    # National wage: 2006 15000.01, 2007 15499.75, 2009 22000.00 (industry A has only NULLs).
+    yes, no = "ANO – ceny rostly výrazně rychleji než mzdy", "NE"
+    assert got == [
+        ("R1", 2007, 2006, D("16.50"), D("3.33"), D("10.00"), D("6.67"), no),
+        ("R1", 2009, 2007, D("20.00"), D("41.94"), D("21.21"), D("-20.73"), no),
+        ("R2", 2007, 2006, D("12.00"), D("3.33"), D("20.00"), D("16.67"), yes),
+    ]
