@@ -342,3 +342,7 @@ def regional_price_growth(spark: SparkSession, root: str) -> DataFrame:
 def regional_wage_price_gap(spark: SparkSession, root: str) -> DataFrame:
     src = load_sources(spark, root)
     return DT.regional_wage_price_gap(src, AnnualSeries.from_sources(src).checkpointed())
+
+
+def regional_staple_price_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return DT.regional_staple_price_ranking(load_sources(spark, root))

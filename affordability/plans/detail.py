@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from affordability.functions.labels import (
     DEFAULT_COUNTRY,
@@ -200,6 +201,32 @@ def regional_wage_price_gap(
     ).withColumn("significant_gap", gap_label(F.col("difference_pct"), threshold)).orderBy("region_code", "year")
 
 
+def regional_staple_price_ranking(src: Sources, patterns=STAPLE_PATTERNS, ignore_case: bool = False) -> DataFrame:
+    """Per staple and year: every region ranked from cheapest to dearest.
+
+    The price is the region's annual mean; equal prices share a rank (and
+    the next rank is skipped).  All regions are kept, so the report also
+    shows how many regions priced each staple.  The window is partitioned
+    by category and year over the reduced means, a few rows per partition.
+    """
+    staples = src.categories.filter(contains_any(F.col("name"), patterns, ignore_case)).select(
+        F.col("code").alias("category_code"),
+        F.col("name").alias("food_category_name"),
+        F.col("price_unit").alias("food_price_unit"),
+    )
+    means = regional_means(src).join(staples, "category_code", "inner")
+    by_price = Window.partitionBy("category_code", "year").orderBy("regional_price")
+    return means.select(
+        "year",
+        "category_code",
+        "food_category_name",
+        "food_price_unit",
+        "region_code",
+        "regional_price",
+        F.rank().over(by_price).cast("int").alias("price_rank"),
+    ).orderBy("year", "category_code", "price_rank", "region_code")
+
+
 def regional_affordability(
     src: Sources, series: AnnualSeries | None = None, patterns=STAPLE_PATTERNS, ignore_case: bool = False
 ) -> DataFrame:
@@ -419,3 +446,17 @@ regional_levels AS (
     GROUP BY r.region_code, r.year
 )""",
 )
+
+REGIONAL_STAPLE_PRICE_RANKING_SQL = with_series(
+    f"""SELECT r.year, r.category_code, c.name AS food_category_name, c.price_unit AS food_price_unit,
+       r.region_code, r.regional_price,
+       CAST(rank() OVER (PARTITION BY r.category_code, r.year ORDER BY r.regional_price) AS INTEGER) AS price_rank
+FROM regional r JOIN czechia_price_category c ON r.category_code = c.code
+WHERE r.regional_price IS NOT NULL AND ({Q.STAPLE_MATCH_SQL.replace('food_category_name', 'c.name')})""",
+    f"""regional AS (
+    SELECT CAST(year(date_from) AS INTEGER) AS year, category_code, region_code,
+           {sql.mean('value')} AS regional_price
+    FROM czechia_price WHERE region_code IS NOT NULL
+    GROUP BY 1, category_code, region_code
+)""",
+)

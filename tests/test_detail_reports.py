@@ -147,3 +147,18 @@ def test_regional_wage_price_gap_worked_values(spark):
         ("R1", 2009, 2007, D("20.00"), D("41.94"), D("21.21"), D("-20.73"), no),
         ("R2", 2007, 2006, D("12.00"), D("3.33"), D("20.00"), D("16.67"), yes),
     ]
+
+
+def test_regional_staple_price_ranking_shares_ranks_on_ties(spark):
+    regional = [
+        (dt.datetime(2006, 6, 1), 1, "R1", D("12.00")),
+        (dt.datetime(2006, 6, 1), 1, "R2", D("10.00")),
+        (dt.datetime(2006, 6, 1), 1, "R3", D("12.00")),  # ties with R1
+        (dt.datetime(2006, 6, 1), 1, "R4", D("13.00")),  # ranked 4th after the tie
+        (dt.datetime(2006, 6, 1), 1, "R5", None),  # no mean: not ranked
+        (dt.datetime(2006, 6, 1), 3, "R1", D("1.00")),  # sugar is not a staple
+        (dt.datetime(2007, 6, 1), 4, "R2", D("30.00")),
+    ]
+    src = golden.build(spark, prices=regional)
+    got = [(r.year, r.category_code, r.region_code, r.price_rank) for r in DT.regional_staple_price_ranking(src).collect()]
+    assert got == [(2006, 1, "R2", 1), (2006, 1, "R1", 2), (2006, 1, "R3", 2), (2006, 1, "R4", 4), (2007, 4, "R2", 1)]
