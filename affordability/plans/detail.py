@@ -270,46 +270,44 @@ def wage_growth_vs_gdp_by_industry(
     places and NULL with fewer than two pairs or a constant side.  Every
     industry gets a row per lag, with 0 pairs where none exist.
 
-    GDP growth has one row per year, so the pairing is an equi-join of the
-    wage changes (years x industries) with years x lags.
+    Each wage change is repeated once per lag and left-joined to the GDP
+    growth of its partner year (one row per year), so one aggregation over
+    years x industries x lags gives every row, paired or not.
     """
-    lag_array = F.array(*[F.lit(int(lag)) for lag in lags])
     gdp = (
         Q.gdp_growth(macro, country)
         .filter(F.col("gdp_growth_pct").isNotNull())
-        .select(F.col("year").alias("gdp_year"), "gdp_growth_pct", F.explode(lag_array).alias("lag_years"))
-        .withColumn("year", F.col("gdp_year") + F.col("lag_years"))
+        .select(F.col("year").alias("gdp_year"), F.col("gdp_growth_pct").cast("double").alias("gdp_growth"))
     )
-    wages = Q.wage_changes(series)
-    pairs = wages.filter(F.col("yoy_change_pct").isNotNull()).join(gdp, "year", "inner")
-    stats = pairs.select(
+    wages = Q.wage_changes(series).select(
+        "year",
         "industry_branch_code",
-        "lag_years",
-        F.col("gdp_growth_pct").cast("double").alias("x"),
-        F.col("yoy_change_pct").cast("double").alias("y"),
-    ).groupBy("industry_branch_code", "lag_years").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.covar_samp("x", "y").alias("cov"),
-        F.stddev_samp("x").alias("sx"),
-        F.stddev_samp("y").alias("sy"),
+        "industry_branch_name",
+        F.col("yoy_change_pct").cast("double").alias("wage_growth"),
+        F.explode(F.array(*[F.lit(int(lag)) for lag in lags])).alias("lag_years"),
+    ).withColumn("gdp_year", F.col("year") - F.col("lag_years"))
+    paired = F.col("wage_growth").isNotNull() & F.col("gdp_growth").isNotNull()
+    x, y = F.when(paired, F.col("gdp_growth")), F.when(paired, F.col("wage_growth"))
+    stats = (
+        wages.join(gdp, "gdp_year", "left")
+        .groupBy("industry_branch_code", "industry_branch_name", "lag_years")
+        .agg(
+            F.count(x).alias("pairs"),
+            F.covar_samp(x, y).alias("cov"),
+            F.stddev_samp(x).alias("sx"),
+            F.stddev_samp(y).alias("sy"),
+        )
     )
     corr = F.when(
         (F.col("pairs") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),
         F.round(F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")), 4),
     )
-    industries = wages.select("industry_branch_code", "industry_branch_name").distinct()
-    grid = industries.select("*", F.explode(lag_array).alias("lag_years"))
-    out = grid.join(
-        stats.select("industry_branch_code", "lag_years", "pairs", corr.alias("correlation")),
-        ["industry_branch_code", "lag_years"],
-        "left",
-    )
-    return out.select(
+    return stats.select(
         "industry_branch_code",
         "industry_branch_name",
         F.col("lag_years").cast("int").alias("lag_years"),
-        F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs"),
-        "correlation",
+        F.col("pairs").cast("bigint").alias("pairs"),
+        corr.alias("correlation"),
     ).orderBy("industry_branch_code", "lag_years")
 
 

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from affordability import jobs
+from affordability.plans import detail as DT
 from affordability.plans import extras as X
 from affordability.plans import followups as FU
 from affordability.plans import panels as P
@@ -35,6 +36,13 @@ def _lazy(spark, root, name):
         "validate_inputs": lambda: QA.validate_inputs(src),
         "approx_median_wage": lambda: X.approx_median_wage(src),
         "headcount_weighted_wage": lambda: X.headcount_weighted_wage(src),
+        "regional_price_spread": lambda: DT.regional_price_spread(src, series),
+        "regional_affordability": lambda: DT.regional_affordability(src, series),
+        "regional_price_growth": lambda: DT.regional_price_growth(src),
+        "regional_wage_price_gap": lambda: DT.regional_wage_price_gap(src, series),
+        "regional_staple_price_ranking": lambda: DT.regional_staple_price_ranking(src),
+        "quarterly_wages": lambda: DT.quarterly_wages(src, series),
+        "wage_growth_vs_gdp_by_industry": lambda: DT.wage_growth_vs_gdp_by_industry(series, macro),
     }
     return reports[name]()
 
@@ -70,10 +78,21 @@ def test_aggregation_is_partial_before_the_shuffle(spark, root):
     assert "partial_sum" in plan and "partial_count" in plan
 
 
+DETAIL_REPORTS = [
+    "regional_price_spread",
+    "regional_affordability",
+    "regional_price_growth",
+    "regional_wage_price_gap",
+    "regional_staple_price_ranking",
+    "quarterly_wages",
+    "wage_growth_vs_gdp_by_industry",
+]
+
+
 @pytest.mark.parametrize(
     "name",
     ["wage_trend", "staple_affordability", "price_growth_ranking", "price_wage_gap", "gdp_comparison",
-     "gdp_correlation", "validate_inputs", "approx_median_wage", "headcount_weighted_wage"],
+     "gdp_correlation", "validate_inputs", "approx_median_wage", "headcount_weighted_wage"] + DETAIL_REPORTS,
 )
 def test_no_python_and_no_cartesian_product(spark, root, name):
     plan = _plan(_lazy(spark, root, name))
@@ -109,7 +128,9 @@ def _fact_scans(lines: list[str]) -> list[int]:
 JOINS = ("BroadcastHashJoin", "SortMergeJoin", "ShuffledHashJoin", "BroadcastNestedLoopJoin")
 
 
-@pytest.mark.parametrize("name", ["wage_trend", "price_wage_gap", "staple_affordability", "gdp_comparison"])
+@pytest.mark.parametrize(
+    "name", ["wage_trend", "price_wage_gap", "staple_affordability", "gdp_comparison"] + DETAIL_REPORTS
+)
 def test_fact_rows_are_aggregated_before_any_join(spark, root, name):
     """Above every fact-table scan, an aggregate comes before any join."""
     lines = _plan(_lazy(spark, root, name)).splitlines()
