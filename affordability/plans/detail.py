@@ -1,10 +1,13 @@
-"""Finer-grained reports: regions, quarters and real wage growth.
+"""Finer-grained reports: regions, quarters and industries.
 
 The five questions use national prices and annual wages only.  These
 reports look at the rows they leave aside: regional prices (most of the
-price table) and the quarter of each wage statistic.  Like the annual
-series, they reduce the fact rows to partial sums per key first, so a scan
-is followed by a shuffle of a few thousand rows at most.
+price table), the quarter of each wage statistic, and each industry's own
+wage growth.  They rank, compare and correlate regions and industries:
+price spreads, growth, affordability and the price-wage gap per region,
+quarterly deviations, real wage growth and GDP correlation per industry.
+Like the annual series, they reduce the fact rows to partial sums per key
+first, so a scan is followed by a shuffle of a few thousand rows at most.
 """
 
 from __future__ import annotations
@@ -314,6 +317,13 @@ def wage_growth_vs_gdp_by_industry(
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements of what the functions above return, used by the tests.
 
+REGIONAL_CTE = f"""regional AS (
+    SELECT CAST(year(date_from) AS INTEGER) AS year, category_code, region_code,
+           {sql.mean('value')} AS regional_price
+    FROM czechia_price WHERE region_code IS NOT NULL
+    GROUP BY 1, category_code, region_code
+)"""
+
 REGIONAL_PRICE_SPREAD_SQL = with_series(
     f"""SELECT CAST(s.year AS INTEGER) AS year, s.category_code, c.name AS food_category_name, s.regions,
        s.min_regional_price, s.max_regional_price,
@@ -324,12 +334,7 @@ FROM (SELECT year, category_code, CAST(count(*) AS BIGINT) AS regions,
       FROM regional WHERE regional_price IS NOT NULL GROUP BY year, category_code) s
 JOIN czechia_price_category c ON s.category_code = c.code
 LEFT JOIN annual_prices a ON a.year = s.year AND a.category_code = s.category_code""",
-    f"""regional AS (
-    SELECT CAST(year(date_from) AS INTEGER) AS year, category_code, region_code,
-           {sql.mean('value')} AS regional_price
-    FROM czechia_price WHERE region_code IS NOT NULL
-    GROUP BY 1, category_code, region_code
-)""",
+    REGIONAL_CTE,
 )
 
 QUARTERLY_WAGES_SQL = with_series(
@@ -363,12 +368,7 @@ FROM regional r
 JOIN czechia_price_category c ON r.category_code = c.code
 JOIN panel_mean_wage w ON w.year = r.year
 WHERE r.regional_price IS NOT NULL AND ({Q.STAPLE_MATCH_SQL.replace('food_category_name', 'c.name')})""",
-    f"""regional AS (
-    SELECT CAST(year(date_from) AS INTEGER) AS year, category_code, region_code,
-           {sql.mean('value')} AS regional_price
-    FROM czechia_price WHERE region_code IS NOT NULL
-    GROUP BY 1, category_code, region_code
-)""",
+    REGIONAL_CTE,
 )
 
 WAGE_GROWTH_VS_GDP_BY_INDUSTRY_SQL = with_series(
@@ -402,12 +402,7 @@ FROM (SELECT region_code, category_code, CAST(count(*) AS BIGINT) AS changes,
       WHERE yoy_change_pct IS NOT NULL
       GROUP BY region_code, category_code) g
 JOIN czechia_price_category c ON g.category_code = c.code""",
-    f"""regional AS (
-    SELECT CAST(year(date_from) AS INTEGER) AS year, category_code, region_code,
-           {sql.mean('value')} AS regional_price
-    FROM czechia_price WHERE region_code IS NOT NULL
-    GROUP BY 1, category_code, region_code
-)""",
+    REGIONAL_CTE,
 )
 
 REGIONAL_WAGE_PRICE_GAP_SQL = with_series(
@@ -431,12 +426,8 @@ FROM (
     JOIN national_wage pw ON pw.year = l.prev_year
     WHERE l.prev_year IS NOT NULL
 )""",
-    f"""regional AS (
-    SELECT CAST(year(date_from) AS INTEGER) AS year, category_code, region_code,
-           {sql.mean('value')} AS regional_price
-    FROM czechia_price WHERE region_code IS NOT NULL
-    GROUP BY 1, category_code, region_code
-),
+    REGIONAL_CTE
+    + f""",
 regional_levels AS (
     SELECT r.region_code, r.year, {sql.mean('r.regional_price')} AS regional_price_level
     FROM regional r JOIN czechia_price_category c ON r.category_code = c.code
@@ -451,10 +442,5 @@ REGIONAL_STAPLE_PRICE_RANKING_SQL = with_series(
        CAST(rank() OVER (PARTITION BY r.category_code, r.year ORDER BY r.regional_price) AS INTEGER) AS price_rank
 FROM regional r JOIN czechia_price_category c ON r.category_code = c.code
 WHERE r.regional_price IS NOT NULL AND ({Q.STAPLE_MATCH_SQL.replace('food_category_name', 'c.name')})""",
-    f"""regional AS (
-    SELECT CAST(year(date_from) AS INTEGER) AS year, category_code, region_code,
-           {sql.mean('value')} AS regional_price
-    FROM czechia_price WHERE region_code IS NOT NULL
-    GROUP BY 1, category_code, region_code
-)""",
+    REGIONAL_CTE,
 )
