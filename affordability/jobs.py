@@ -346,3 +346,8 @@ def regional_wage_price_gap(spark: SparkSession, root: str) -> DataFrame:
 
 def regional_staple_price_ranking(spark: SparkSession, root: str) -> DataFrame:
     return DT.regional_staple_price_ranking(load_sources(spark, root))
+
+
+def regional_real_wage_index(spark: SparkSession, root: str) -> DataFrame:
+    src = load_sources(spark, root)
+    return DT.regional_real_wage_index(src, AnnualSeries.from_sources(src).checkpointed())

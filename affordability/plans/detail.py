@@ -30,8 +30,10 @@ from affordability.functions.labels import (
 from affordability.functions.numeric import (
     growth_gap_pct,
     growth_pct,
+    index_pct,
     mean_money,
     money_mean_of,
+    ratio,
     units_affordable,
 )
 from affordability.operators import series as S
@@ -170,6 +172,49 @@ def regional_price_growth(src: Sources) -> DataFrame:
     )
 
 
+def regional_levels(src: Sources, series: AnnualSeries) -> DataFrame:
+    """Per region and panel year: the unweighted mean of its category means.
+
+    Only categories in the code list count, as for the national level.
+    """
+    codes = src.categories.select(F.col("code").alias("category_code"))
+    means = regional_means(src).join(series.panel_years(), "year", "left_semi").join(codes, "category_code", "inner")
+    return means.groupBy("region_code", "year").agg(mean_money("regional_price").alias("regional_price_level"))
+
+
+def regional_real_wage_index(src: Sources, series: AnnualSeries | None = None) -> DataFrame:
+    """Per region and panel year: the national wage over the region's price level, indexed.
+
+    ``wage_to_price`` is the national mean wage divided by the region's
+    price level (see :func:`regional_levels`); ``index`` divides it by the
+    same ratio in the region's first panel year with prices, times 100,
+    computed on whole cents and rounded once.  It shows how purchasing
+    power at each region's prices moved from its own base year.
+    """
+    series = series or AnnualSeries.from_sources(src)
+    wage = Q.national_wage(series)
+    joined = regional_levels(src, series).join(wage, "year", "inner")
+    region_frame = (
+        Window.partitionBy("region_code")
+        .orderBy("year")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    based = joined.withColumns(
+        {
+            "_w0": F.first("avg_national_wage").over(region_frame),
+            "_p0": F.first("regional_price_level").over(region_frame),
+        }
+    )
+    return based.select(
+        "region_code",
+        "year",
+        "avg_national_wage",
+        "regional_price_level",
+        ratio("avg_national_wage", "regional_price_level").alias("wage_to_price"),
+        index_pct("avg_national_wage", "regional_price_level", "_w0", "_p0").alias("index"),
+    ).orderBy("region_code", "year")
+
+
 def regional_wage_price_gap(
     src: Sources, series: AnnualSeries | None = None, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -184,9 +229,7 @@ def regional_wage_price_gap(
     it is flagged when strictly above ``threshold``.
     """
     series = series or AnnualSeries.from_sources(src)
-    codes = src.categories.select(F.col("code").alias("category_code"))
-    means = regional_means(src).join(series.panel_years(), "year", "left_semi").join(codes, "category_code", "inner")
-    levels = means.groupBy("region_code", "year").agg(mean_money("regional_price").alias("regional_price_level"))
+    levels = regional_levels(src, series)
     levels = S.with_previous(levels, "regional_price_level", "prev_price_level", ("region_code",))
     levels = S.with_previous(levels, "year", "prev_year", ("region_code",)).filter(F.col("prev_year").isNotNull())
     wage = Q.national_wage(series).select("year", F.col("avg_national_wage").alias("wage"))
@@ -324,6 +367,17 @@ REGIONAL_CTE = f"""regional AS (
     GROUP BY 1, category_code, region_code
 )"""
 
+REGIONAL_LEVELS_CTE = (
+    REGIONAL_CTE
+    + f""",
+regional_levels AS (
+    SELECT r.region_code, r.year, {sql.mean('r.regional_price')} AS regional_price_level
+    FROM regional r JOIN czechia_price_category c ON r.category_code = c.code
+    WHERE r.regional_price IS NOT NULL AND r.year IN (SELECT year FROM panel_years)
+    GROUP BY r.region_code, r.year
+)"""
+)
+
 REGIONAL_PRICE_SPREAD_SQL = with_series(
     f"""SELECT CAST(s.year AS INTEGER) AS year, s.category_code, c.name AS food_category_name, s.regions,
        s.min_regional_price, s.max_regional_price,
@@ -426,14 +480,7 @@ FROM (
     JOIN national_wage pw ON pw.year = l.prev_year
     WHERE l.prev_year IS NOT NULL
 )""",
-    REGIONAL_CTE
-    + f""",
-regional_levels AS (
-    SELECT r.region_code, r.year, {sql.mean('r.regional_price')} AS regional_price_level
-    FROM regional r JOIN czechia_price_category c ON r.category_code = c.code
-    WHERE r.regional_price IS NOT NULL AND r.year IN (SELECT year FROM panel_years)
-    GROUP BY r.region_code, r.year
-)""",
+    REGIONAL_LEVELS_CTE,
 )
 
 REGIONAL_STAPLE_PRICE_RANKING_SQL = with_series(
@@ -444,3 +491,17 @@ FROM regional r JOIN czechia_price_category c ON r.category_code = c.code
 WHERE r.regional_price IS NOT NULL AND ({Q.STAPLE_MATCH_SQL.replace('food_category_name', 'c.name')})""",
     REGIONAL_CTE,
 )
+
+REGIONAL_REAL_WAGE_INDEX_SQL = with_series(
+    f"""SELECT region_code, year, avg_national_wage, regional_price_level,
+       {sql.ratio('avg_national_wage', 'regional_price_level')} AS wage_to_price,
+       {sql.as_money(sql.rounded(
+           f"100 * {sql.cents('avg_national_wage')} * {sql.cents('p0')}",
+           f"{sql.cents('regional_price_level')} * {sql.cents('w0')}",
+       ))} AS "index"
+FROM (SELECT l.region_code, l.year, w.avg_national_wage, l.regional_price_level,
+             first_value(w.avg_national_wage) OVER (PARTITION BY l.region_code ORDER BY l.year) AS w0,
+             first_value(l.regional_price_level) OVER (PARTITION BY l.region_code ORDER BY l.year) AS p0
+      FROM regional_levels l JOIN national_wage w USING (year))""",
+    REGIONAL_LEVELS_CTE,
+)

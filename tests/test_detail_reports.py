@@ -162,3 +162,26 @@ def test_regional_staple_price_ranking_shares_ranks_on_ties(spark):
     src = golden.build(spark, prices=regional)
     got = [(r.year, r.category_code, r.region_code, r.price_rank) for r in DT.regional_staple_price_ranking(src).collect()]
     assert got == [(2006, 1, "R2", 1), (2006, 1, "R1", 2), (2006, 1, "R3", 2), (2006, 1, "R4", 4), (2007, 4, "R2", 1)]
+
+
+def test_regional_real_wage_index_is_based_on_each_regions_first_year(spark):
+    regional = [
+        (dt.datetime(2006, 6, 1), 1, "R1", D("10.00")),
+        (dt.datetime(2006, 6, 1), 3, "R1", D("20.00")),  # level 15.00
+        (dt.datetime(2007, 6, 1), 1, "R1", D("11.00")),
+        (dt.datetime(2007, 6, 1), 3, "R1", D("22.00")),  # level 16.50
+        (dt.datetime(2009, 6, 1), 1, "R1", D("20.00")),
+        (dt.datetime(2007, 6, 1), 1, "R2", D("12.00")),  # R2 starts in 2007
+        (dt.datetime(2008, 6, 1), 1, "R2", D("12.00")),
+    ]
+    prices = _national({2: {y: "15.00" for y in range(2006, 2010)}}) + regional
+    src = golden.build(spark, prices=prices)
+    got = [(r.region_code, r.year, r.wage_to_price, r["index"]) for r in DT.regional_real_wage_index(src).collect()]
+    # National wage: 2006 15000.01, 2007 15499.75, 2008 10450.00, 2009 22000.00.
+    assert got == [
+        ("R1", 2006, D("1000.00"), D("100.00")),
+        ("R1", 2007, D("939.38"), D("93.94")),
+        ("R1", 2009, D("1100.00"), D("110.00")),
+        ("R2", 2007, D("1291.65"), D("100.00")),
+        ("R2", 2008, D("870.83"), D("67.42")),
+    ]

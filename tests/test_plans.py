@@ -41,6 +41,7 @@ def _lazy(spark, root, name):
         "regional_price_growth": lambda: DT.regional_price_growth(src),
         "regional_wage_price_gap": lambda: DT.regional_wage_price_gap(src, series),
         "regional_staple_price_ranking": lambda: DT.regional_staple_price_ranking(src),
+        "regional_real_wage_index": lambda: DT.regional_real_wage_index(src, series),
         "quarterly_wages": lambda: DT.quarterly_wages(src, series),
         "wage_growth_vs_gdp_by_industry": lambda: DT.wage_growth_vs_gdp_by_industry(series, macro),
     }
@@ -84,6 +85,7 @@ DETAIL_REPORTS = [
     "regional_price_growth",
     "regional_wage_price_gap",
     "regional_staple_price_ranking",
+    "regional_real_wage_index",
     "quarterly_wages",
     "wage_growth_vs_gdp_by_industry",
 ]
