@@ -351,3 +351,8 @@ def regional_staple_price_ranking(spark: SparkSession, root: str) -> DataFrame:
 def regional_real_wage_index(spark: SparkSession, root: str) -> DataFrame:
     src = load_sources(spark, root)
     return DT.regional_real_wage_index(src, AnnualSeries.from_sources(src).checkpointed())
+
+
+def industry_quarter_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    src = load_sources(spark, root)
+    return DT.industry_quarter_seasonality(src, AnnualSeries.from_sources(src).checkpointed())

@@ -127,6 +127,29 @@ def quarterly_wages(
     ).orderBy("year", "payroll_quarter", "industry_branch_code")
 
 
+def industry_quarter_seasonality(
+    src: Sources,
+    series: AnnualSeries | None = None,
+    value_type: int = GROSS_WAGE,
+    calculation: int = FULL_TIME_EQUIVALENT,
+) -> DataFrame:
+    """Per industry and quarter: the mean deviation of the quarter's wage from the annual mean.
+
+    Averages the rounded deviations of :func:`quarterly_wages` over the
+    years (a deviation that is NULL, from a zero annual mean, is skipped and
+    not counted in ``years``), to show which industries pay seasonally.
+    """
+    quarters = quarterly_wages(src, series, value_type, calculation)
+    return (
+        quarters.groupBy("industry_branch_code", "industry_branch_name", "payroll_quarter")
+        .agg(
+            F.count("deviation_pct").alias("years"),
+            mean_money("deviation_pct").alias("avg_deviation_pct"),
+        )
+        .orderBy("industry_branch_code", "payroll_quarter")
+    )
+
+
 def real_wage_growth(series: AnnualSeries) -> DataFrame:
     """Per industry and year: wage growth minus national food price growth."""
     prices = Q.price_wage_gap(series).filter(F.col("price_growth_pct").isNotNull()).select("year", "price_growth_pct")
@@ -391,17 +414,28 @@ LEFT JOIN annual_prices a ON a.year = s.year AND a.category_code = s.category_co
     REGIONAL_CTE,
 )
 
-QUARTERLY_WAGES_SQL = with_series(
-    f"""SELECT CAST(q.year AS INTEGER) AS year, CAST(q.payroll_quarter AS INTEGER) AS payroll_quarter,
-       q.industry_branch_code, a.industry_branch_name, q.avg_wages, a.avg_wages AS annual_avg_wages,
-       {sql.growth('q.avg_wages', 'a.avg_wages')} AS deviation_pct
-FROM quarters q JOIN annual_wages a ON a.year = q.year AND a.industry_branch_code = q.industry_branch_code""",
-    f"""quarters AS (
+QUARTERS_CTE = f"""quarters AS (
     SELECT payroll_year AS year, payroll_quarter, industry_branch_code, {sql.mean('value')} AS avg_wages
     FROM czechia_payroll
     WHERE value_type_code = {GROSS_WAGE} AND calculation_code = {FULL_TIME_EQUIVALENT}
       AND industry_branch_code IS NOT NULL
     GROUP BY payroll_year, payroll_quarter, industry_branch_code
+)"""
+
+QUARTERLY_WAGES_BODY = f"""SELECT CAST(q.year AS INTEGER) AS year, CAST(q.payroll_quarter AS INTEGER) AS payroll_quarter,
+       q.industry_branch_code, a.industry_branch_name, q.avg_wages, a.avg_wages AS annual_avg_wages,
+       {sql.growth('q.avg_wages', 'a.avg_wages')} AS deviation_pct
+FROM quarters q JOIN annual_wages a ON a.year = q.year AND a.industry_branch_code = q.industry_branch_code"""
+
+QUARTERLY_WAGES_SQL = with_series(QUARTERLY_WAGES_BODY, QUARTERS_CTE)
+
+INDUSTRY_QUARTER_SEASONALITY_SQL = with_series(
+    f"""SELECT industry_branch_code, industry_branch_name, payroll_quarter,
+       CAST(count(deviation_pct) AS BIGINT) AS years, {sql.mean('deviation_pct')} AS avg_deviation_pct
+FROM quarterly_wages GROUP BY industry_branch_code, industry_branch_name, payroll_quarter""",
+    QUARTERS_CTE + f""",
+quarterly_wages AS (
+{QUARTERLY_WAGES_BODY}
 )""",
 )
 

@@ -185,3 +185,27 @@ def test_regional_real_wage_index_is_based_on_each_regions_first_year(spark):
         ("R2", 2007, D("1291.65"), D("100.00")),
         ("R2", 2008, D("870.83"), D("67.42")),
     ]
+
+
+def test_industry_quarter_seasonality_averages_deviations_over_years(spark):
+    import dataclasses
+
+    from affordability.sources.schemas import SCHEMAS
+
+    # (year, quarter, industry, value); value type 1 and calculation 100 throughout.
+    rows = [
+        (2006, 1, "A", D("100.00")),
+        (2006, 2, "A", D("110.00")),  # annual mean 105.00: -4.76 % and +4.76 %
+        (2007, 1, "A", D("200.00")),
+        (2007, 2, "A", D("200.00")),  # no deviation
+        (2006, 1, "B", D("0.00")),  # a zero annual mean: the deviation is NULL
+    ]
+    payroll = spark.createDataFrame(
+        [(i, v, 1, 301, 100, code, year, q) for i, (year, q, code, v) in enumerate(rows)], SCHEMAS["czechia_payroll"]
+    )
+    src = dataclasses.replace(golden.build(spark), payroll=payroll)
+    got = [
+        (r.industry_branch_code, r.payroll_quarter, r.years, r.avg_deviation_pct)
+        for r in DT.industry_quarter_seasonality(src).collect()
+    ]
+    assert got == [("A", 1, 2, D("-2.38")), ("A", 2, 2, D("2.38")), ("B", 1, 0, None)]

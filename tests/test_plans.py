@@ -43,6 +43,7 @@ def _lazy(spark, root, name):
         "regional_staple_price_ranking": lambda: DT.regional_staple_price_ranking(src),
         "regional_real_wage_index": lambda: DT.regional_real_wage_index(src, series),
         "quarterly_wages": lambda: DT.quarterly_wages(src, series),
+        "industry_quarter_seasonality": lambda: DT.industry_quarter_seasonality(src, series),
         "wage_growth_vs_gdp_by_industry": lambda: DT.wage_growth_vs_gdp_by_industry(series, macro),
     }
     return reports[name]()
@@ -87,6 +88,7 @@ DETAIL_REPORTS = [
     "regional_staple_price_ranking",
     "regional_real_wage_index",
     "quarterly_wages",
+    "industry_quarter_seasonality",
     "wage_growth_vs_gdp_by_industry",
 ]
 
