@@ -123,6 +123,15 @@ def index_pct(wage: str, price: str, base_wage: str, base_price: str) -> Column:
     return _money(rounded_quotient_sql(f"{w} * {p0} * 100", f"{p} * {w0}"))
 
 
+def real_growth_pct(wage: str, base_wage: str, price: str, base_price: str) -> Column:
+    """Compound real growth ``100 * ((wage / base_wage) / (price / base_price) - 1)``.
+
+    ``100 * (w * p0 - w0 * p) / (w0 * p)`` on whole cents, rounded once.
+    """
+    w, w0, p, p0 = (cents_sql(x) for x in (wage, base_wage, price, base_price))
+    return _money(rounded_quotient_sql(f"({w} * {p0} - {w0} * {p}) * 100", f"{w0} * {p}"))
+
+
 def pack_units(amount: str, price: str, pack_size: str) -> Column:
     """``amount * pack_size / price`` rounded to two places, as a double.
 

@@ -356,3 +356,7 @@ def regional_real_wage_index(spark: SparkSession, root: str) -> DataFrame:
 def industry_quarter_seasonality(spark: SparkSession, root: str) -> DataFrame:
     src = load_sources(spark, root)
     return DT.industry_quarter_seasonality(src, AnnualSeries.from_sources(src).checkpointed())
+
+
+def industry_real_wage_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return DT.industry_real_wage_ranking(_series(spark, root))

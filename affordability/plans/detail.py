@@ -34,6 +34,7 @@ from affordability.functions.numeric import (
     mean_money,
     money_mean_of,
     ratio,
+    real_growth_pct,
     units_affordable,
 )
 from affordability.operators import series as S
@@ -150,6 +151,42 @@ def industry_quarter_seasonality(
     )
 
 
+def industry_real_wage_ranking(series: AnnualSeries) -> DataFrame:
+    """Industries by compound real wage growth between their first and last panel year.
+
+    For each industry the wage of its first and last panel year with a
+    wage is compared with the national price level of the same two years:
+    ``real_growth_pct = 100 * ((w1 / w0) / (p1 / p0) - 1)``, exact on whole
+    cents and rounded once.  Industries with a single year are left out.
+    Ordered by real growth, highest first.
+    """
+    ends = (
+        series.wage_series()
+        .filter(F.col("avg_wages").isNotNull())
+        .groupBy("industry_branch_code", "industry_branch_name")
+        .agg(
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            F.min_by("avg_wages", "year").alias("first_wage"),
+            F.max_by("avg_wages", "year").alias("last_wage"),
+        )
+        .filter(F.col("last_year") > F.col("first_year"))
+    )
+    price = Q.national_price(series)
+    p0 = price.select(F.col("year").alias("first_year"), F.col("avg_national_price").alias("first_price"))
+    p1 = price.select(F.col("year").alias("last_year"), F.col("avg_national_price").alias("last_price"))
+    joined = ends.join(p0, "first_year", "inner").join(p1, "last_year", "inner")
+    return joined.select(
+        "industry_branch_code",
+        "industry_branch_name",
+        "first_year",
+        "last_year",
+        growth_pct("last_wage", "first_wage").alias("wage_growth_pct"),
+        growth_pct("last_price", "first_price").alias("price_growth_pct"),
+        real_growth_pct("last_wage", "first_wage", "last_price", "first_price").alias("real_growth_pct"),
+    ).orderBy(F.col("real_growth_pct").desc_nulls_last(), "industry_branch_code")
+
+
 def real_wage_growth(series: AnnualSeries) -> DataFrame:
     """Per industry and year: wage growth minus national food price growth."""
     prices = Q.price_wage_gap(series).filter(F.col("price_growth_pct").isNotNull()).select("year", "price_growth_pct")
@@ -539,3 +576,24 @@ FROM (SELECT l.region_code, l.year, w.avg_national_wage, l.regional_price_level,
       FROM regional_levels l JOIN national_wage w USING (year))""",
     REGIONAL_LEVELS_CTE,
 )
+
+INDUSTRY_REAL_WAGE_RANKING_SQL = with_series(
+    f"""SELECT e.industry_branch_code, e.industry_branch_name, e.first_year, e.last_year,
+       {sql.growth('e.last_wage', 'e.first_wage')} AS wage_growth_pct,
+       {sql.growth('p1.avg_national_price', 'p0.avg_national_price')} AS price_growth_pct,
+       {sql.as_money(sql.rounded(
+           f"100 * ({sql.cents('e.last_wage')} * {sql.cents('p0.avg_national_price')}"
+           f" - {sql.cents('e.first_wage')} * {sql.cents('p1.avg_national_price')})",
+           f"{sql.cents('e.first_wage')} * {sql.cents('p1.avg_national_price')}",
+       ))} AS real_growth_pct
+FROM ends e
+JOIN national_price p0 ON p0.year = e.first_year
+JOIN national_price p1 ON p1.year = e.last_year""",
+    """ends AS (
+    SELECT industry_branch_code, industry_branch_name, min(year) AS first_year, max(year) AS last_year,
+           arg_min(avg_wages, year) AS first_wage, arg_max(avg_wages, year) AS last_wage
+    FROM wage_series WHERE avg_wages IS NOT NULL
+    GROUP BY industry_branch_code, industry_branch_name
+    HAVING max(year) > min(year)
+)""",
+)

@@ -209,3 +209,14 @@ def test_industry_quarter_seasonality_averages_deviations_over_years(spark):
         for r in DT.industry_quarter_seasonality(src).collect()
     ]
     assert got == [("A", 1, 2, D("-2.38")), ("A", 2, 2, D("2.38")), ("B", 1, 0, None)]
+
+
+def test_industry_real_wage_ranking_on_the_golden_tables(spark):
+    series = AnnualSeries.from_sources(golden.build(spark))
+    got = [tuple(r) for r in DT.industry_real_wage_ranking(series).collect()]
+    # Panel years 2006-2009; national price 2006 17.33, 2008 21.00, 2009 21.25.
+    # Industry A's last wage is 2008 (2009 has NULLs only); B has no 2008 row.
+    assert got == [
+        ("B", "Těžba", 2006, 2009, D("10.00"), D("22.62"), D("-10.29")),
+        ("A", "Zemědělství", 2006, 2008, D("4.50"), D("21.18"), D("-13.76")),
+    ]

@@ -44,6 +44,7 @@ def _lazy(spark, root, name):
         "regional_real_wage_index": lambda: DT.regional_real_wage_index(src, series),
         "quarterly_wages": lambda: DT.quarterly_wages(src, series),
         "industry_quarter_seasonality": lambda: DT.industry_quarter_seasonality(src, series),
+        "industry_real_wage_ranking": lambda: DT.industry_real_wage_ranking(series),
         "wage_growth_vs_gdp_by_industry": lambda: DT.wage_growth_vs_gdp_by_industry(series, macro),
     }
     return reports[name]()
@@ -89,6 +90,7 @@ DETAIL_REPORTS = [
     "regional_real_wage_index",
     "quarterly_wages",
     "industry_quarter_seasonality",
+    "industry_real_wage_ranking",
     "wage_growth_vs_gdp_by_industry",
 ]
 
