@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affordability.llm import bpe, language_id, mixing, passages, simhash
+from affordability.llm import bpe, chat, language_id, mixing, passages, perplexity, simhash, vector_tree
 from affordability.llm.tables import read_table
 
 #: Documents whose checksum leaves this remainder are held out from training.
@@ -58,3 +58,33 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, root, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def format_conversations(conversations: DataFrame) -> DataFrame:
+    """Every conversation in chat format, and what can be read back from it."""
+    made = chat.format_paths(chat.threads(conversations))
+    turns = chat.read_turns(F.col("formatted"))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    made = made.withColumn("turns", turns).withColumn("loss", chat.read_learned(F.col("formatted"), F.col("learned")))
+    digest = lambda text: F.sha2(F.encode(text, "UTF-8"), 256)
+    return made.select(
+        F.col("tree").alias("conv_id"),
+        F.size("turns").cast("long").alias("n_turns"),
+        digest(said).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        digest(F.col("loss")).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    return vector_tree.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Repetition and perplexity of every document, and whether it is kept."""
+    found = perplexity.judge_quality(read_table(spark, root, "documents"))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lang", "bits", "low", "high"
+    )

@@ -12,7 +12,8 @@ BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
-_LOWER = np.arange(256, dtype=np.uint64) + 1
+_EXACT = np.arange(256, dtype=np.uint64) + 1
+_LOWER = _EXACT.copy()
 _LOWER[65:91] += 32
 _powers: dict[str, np.ndarray] = {}
 
@@ -40,7 +41,7 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class WordBlock:
-    """Some texts' words in order: text number, first byte, end, and hash (A-Z as a-z).
+    """Some texts' words in order: text number, first byte, end, and hash.
 
     Words are runs of characters other than ASCII white space.  Bytes count
     from the start of ``data``, where the texts lie at ``origin``.
@@ -55,29 +56,29 @@ class WordBlock:
     hash: np.ndarray
 
 
-def word_blocks(texts: Sequence[str | None]) -> Iterator[WordBlock]:
-    """Blocks of whole texts, in order; a null text has no words."""
+def word_blocks(texts: Sequence[str | None], fold_case: bool = True) -> Iterator[WordBlock]:
+    """Blocks of whole texts, in order; a null text has no words.  ``fold_case`` takes A-Z as a-z."""
     pending: list[bytes] = []
     first = size = 0
     for number, text in enumerate(texts):
         data = (text or "").encode()
         if pending and size + len(data) > BLOCK_BYTES:
-            yield _block(first, pending)
+            yield _block(first, pending, fold_case)
             pending, first, size = [], number, 0
         pending.append(data)
         size += len(data) + 1
     if pending:
-        yield _block(first, pending)
+        yield _block(first, pending, fold_case)
 
 
-def _block(first: int, texts: list[bytes]) -> WordBlock:
+def _block(first: int, texts: list[bytes], fold_case: bool) -> WordBlock:
     data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
     origin = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])])
     edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True))
     start, end = edges[0::2], edges[1::2]
     up, down = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LOWER[data] * up[:-1], out=sums[1:])
+    np.cumsum((_LOWER if fold_case else _EXACT)[data] * up[:-1], out=sums[1:])
     text = np.searchsorted(origin, start, side="right") - 1
     return WordBlock(first, data, origin[:-1], text, start, end, mixed((sums[end] - sums[start]) * down[start]))
 
