@@ -118,18 +118,19 @@ def growth_gap_pct(price: str, prev_price: str, wage: str, prev_wage: str) -> Co
 
 
 def index_pct(wage: str, price: str, base_wage: str, base_price: str) -> Column:
-    """``100 * (wage / price) / (base_wage / base_price)``, rounded once."""
+    """``100 * (wage / price) / (base_wage / base_price)``, rounded once; NULL if a divisor is 0."""
     w, p, w0, p0 = (cents_sql(x) for x in (wage, price, base_wage, base_price))
-    return _money(rounded_quotient_sql(f"{w} * {p0} * 100", f"{p} * {w0}"))
+    return F.when(F.expr(f"{p0} <> 0"), _money(rounded_quotient_sql(f"{w} * {p0} * 100", f"{p} * {w0}")))
 
 
 def real_growth_pct(wage: str, base_wage: str, price: str, base_price: str) -> Column:
     """Compound real growth ``100 * ((wage / base_wage) / (price / base_price) - 1)``.
 
-    ``100 * (w * p0 - w0 * p) / (w0 * p)`` on whole cents, rounded once.
+    ``100 * (w * p0 - w0 * p) / (w0 * p)`` on whole cents, rounded once; NULL
+    if a divisor is 0, the base price included.
     """
     w, w0, p, p0 = (cents_sql(x) for x in (wage, base_wage, price, base_price))
-    return _money(rounded_quotient_sql(f"({w} * {p0} - {w0} * {p}) * 100", f"{w0} * {p}"))
+    return F.when(F.expr(f"{p0} <> 0"), _money(rounded_quotient_sql(f"({w} * {p0} - {w0} * {p}) * 100", f"{w0} * {p}")))
 
 
 def pack_units(amount: str, price: str, pack_size: str) -> Column:

@@ -19,11 +19,17 @@ from affordability.plans import questions as Q
 from affordability.plans.panels import AnnualSeries
 from affordability.plans.research import research_run_all as _research_run_all
 from affordability.sources.sinks import run_folder
-from affordability.sources.schemas import PAYROLL, PRICES
-from affordability.sources.tables import load_sources, stream_source
+from affordability.operators import series as S
+from affordability.sources.schemas import BRANCHES, CATEGORIES, ECONOMIES, PAYROLL, PRICES
+from affordability.sources.tables import load_sources, read_table, stream_source, table_path
 from affordability.streaming import annual_means as ST
 
 
+def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One source table, for jobs that need no others."""
+    return read_table(spark, table_path(root, name), name)
+
+
 def _series(spark: SparkSession, root: str) -> AnnualSeries:
     """Annual series computed once (one scan per fact table) for the job."""
     return AnnualSeries.from_sources(load_sources(spark, root)).checkpointed()
@@ -39,11 +45,11 @@ def _series_and_macro(spark: SparkSession, root: str) -> tuple[AnnualSeries, Dat
 
 
 def annual_wages(spark: SparkSession, root: str) -> DataFrame:
-    return _series(spark, root).wages
+    return S.annual_wages(_table(spark, root, PAYROLL), _table(spark, root, BRANCHES))
 
 
 def annual_prices(spark: SparkSession, root: str) -> DataFrame:
-    return _series(spark, root).prices
+    return S.annual_prices(_table(spark, root, PRICES), _table(spark, root, CATEGORIES))
 
 
 def wage_series(spark: SparkSession, root: str) -> DataFrame:
@@ -170,7 +176,7 @@ def gdp_wage_regression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return FU.country_lookup(load_sources(spark, root).economies)
+    return FU.country_lookup(_table(spark, root, ECONOMIES))
 
 
 def staple_affordability_any_case(spark: SparkSession, root: str) -> DataFrame:
@@ -317,8 +323,7 @@ def regional_price_spread(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarterly_wages(spark: SparkSession, root: str) -> DataFrame:
-    src = load_sources(spark, root)
-    return DT.quarterly_wages(src, AnnualSeries.from_sources(src).checkpointed())
+    return DT.quarterly_wages(load_sources(spark, root))
 
 
 def real_wage_growth(spark: SparkSession, root: str) -> DataFrame:
@@ -354,8 +359,7 @@ def regional_real_wage_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def industry_quarter_seasonality(spark: SparkSession, root: str) -> DataFrame:
-    src = load_sources(spark, root)
-    return DT.industry_quarter_seasonality(src, AnnualSeries.from_sources(src).checkpointed())
+    return DT.industry_quarter_seasonality(load_sources(spark, root))
 
 
 def industry_real_wage_ranking(spark: SparkSession, root: str) -> DataFrame:

@@ -42,6 +42,7 @@ from affordability.plans import questions as Q
 from affordability.plans import series_sql as sql
 from affordability.plans.panels import AnnualSeries
 from affordability.plans.series_sql import with_series
+from affordability.sources.sinks import ensure_checkpoint_dir
 from affordability.sources.tables import Sources
 
 
@@ -103,15 +104,23 @@ def quarterly_wages(
     value_type: int = GROSS_WAGE,
     calculation: int = FULL_TIME_EQUIVALENT,
 ) -> DataFrame:
-    """Mean wage per year, quarter and industry, and its deviation from the annual mean."""
-    series = series or AnnualSeries.from_sources(src, value_type, calculation)
+    """Mean wage per year, quarter and industry, and its deviation from the annual mean.
+
+    Without ``series`` the annual means are added up from the quarterly sums.
+    """
     facts = src.payroll.filter(
         (F.col("value_type_code") == F.lit(value_type))
         & (F.col("calculation_code") == F.lit(calculation))
         & F.col("industry_branch_code").isNotNull()
     ).select(F.col("payroll_year").alias("year"), "payroll_quarter", "industry_branch_code", "value")
     partials = facts.groupBy("year", "payroll_quarter", "industry_branch_code").agg(*S.partial_measures("value"))
-    annual = series.wages.select(
+    if series:
+        wages = series.wages
+    else:
+        ensure_checkpoint_dir(partials.sparkSession)
+        partials = partials.checkpoint()
+        wages = S.finish_annual_wages(S.merge_partials(partials, ("year", "industry_branch_code")), src.branches)
+    annual = wages.select(
         "year", "industry_branch_code", "industry_branch_name", F.col("avg_wages").alias("annual_avg_wages")
     )
     joined = partials.join(annual, ["year", "industry_branch_code"], "inner").withColumn(
@@ -568,7 +577,7 @@ REGIONAL_REAL_WAGE_INDEX_SQL = with_series(
        {sql.ratio('avg_national_wage', 'regional_price_level')} AS wage_to_price,
        {sql.as_money(sql.rounded(
            f"100 * {sql.cents('avg_national_wage')} * {sql.cents('p0')}",
-           f"{sql.cents('regional_price_level')} * {sql.cents('w0')}",
+           f"{sql.cents('regional_price_level')} * {sql.cents('w0')} * CASE WHEN p0 <> 0 THEN 1 ELSE 0 END",
        ))} AS "index"
 FROM (SELECT l.region_code, l.year, w.avg_national_wage, l.regional_price_level,
              first_value(w.avg_national_wage) OVER (PARTITION BY l.region_code ORDER BY l.year) AS w0,
@@ -584,7 +593,7 @@ INDUSTRY_REAL_WAGE_RANKING_SQL = with_series(
        {sql.as_money(sql.rounded(
            f"100 * ({sql.cents('e.last_wage')} * {sql.cents('p0.avg_national_price')}"
            f" - {sql.cents('e.first_wage')} * {sql.cents('p1.avg_national_price')})",
-           f"{sql.cents('e.first_wage')} * {sql.cents('p1.avg_national_price')}",
+           f"{sql.cents('e.first_wage')} * {sql.cents('p1.avg_national_price')} * CASE WHEN p0.avg_national_price <> 0 THEN 1 ELSE 0 END",
        ))} AS real_growth_pct
 FROM ends e
 JOIN national_price p0 ON p0.year = e.first_year

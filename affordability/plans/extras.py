@@ -23,19 +23,23 @@ from affordability.functions.labels import (
     STAPLE_WORDS,
 )
 from affordability.functions.numeric import (
+    cents_sql,
     growth_pct,
     index_pct,
     mean_money,
     money,
     pack_units,
     ratio,
+    rounded_quotient,
     units_affordable,
+    whole_sql,
 )
 from affordability.operators import series as S
 from affordability.plans import questions as Q
 from affordability.plans import series_sql as sql
 from affordability.plans.panels import AnnualSeries
 from affordability.plans.series_sql import with_series
+from affordability.sources.sinks import ensure_checkpoint_dir
 from affordability.sources.tables import Sources
 
 #: Relative rank accuracy of the approximate quantiles (1 / accuracy of n).
@@ -342,31 +346,31 @@ def headcount_weighted_wage(src: Sources, calculation: int = FULL_TIME_EQUIVALEN
     """National wage per payroll year, unweighted and weighted by headcount.
 
     Wages are the rounded annual means; headcounts are exact annual means of
-    the headcount statistic.  The weighted mean is computed in double
-    precision and rounded to cents.
+    the headcount statistic, held as whole numbers of 10**-14.  The weighted
+    mean is taken on whole numbers and rounded once.
     """
-    wages = S.annual_wages(src.payroll, src.branches, GROSS_WAGE, calculation).filter(
+    facts = src.payroll.filter(
+        F.col("value_type_code").isin(GROSS_WAGE, HEADCOUNT)
+        & (F.col("calculation_code") == F.lit(calculation))
+        & F.col("industry_branch_code").isNotNull()
+    ).select(F.col("payroll_year").alias("year"), "industry_branch_code", "value_type_code", "value")
+    ensure_checkpoint_dir(facts.sparkSession)
+    partials = facts.groupBy("year", "industry_branch_code", "value_type_code").agg(*S.partial_measures("value")).checkpoint()
+    wages = S.finish_annual_wages(partials.filter(F.col("value_type_code") == F.lit(GROSS_WAGE)), src.branches).filter(
         F.col("avg_wages").isNotNull()
     )
-    heads = (
-        S.wage_partials(src.payroll, HEADCOUNT, calculation)
-        .filter(F.col("value_count") > 0)
-        .select(
-            "year",
-            "industry_branch_code",
-            (F.col("value_cents").cast("double") / F.lit(100.0) / F.col("value_count").cast("double")).alias(
-                "h"
-            ),
-        )
+    mean_heads = rounded_quotient(f"value_cents * {10**12}", whole_sql("value_count"), 0)
+    heads = partials.filter((F.col("value_type_code") == F.lit(HEADCOUNT)) & (F.col("value_count") > 0)).select(
+        "year", "industry_branch_code", mean_heads.alias("h")
     )
     both = wages.join(heads, ["year", "industry_branch_code"], "inner")
     agg = both.groupBy("year").agg(
         F.count(F.lit(1)).alias("industries"),
         mean_money("avg_wages").alias("unweighted_wage"),
-        F.sum(F.col("avg_wages").cast("double") * F.col("h")).alias("_wh"),
+        F.expr(f"sum({cents_sql('avg_wages')} * h)").alias("_wh"),
         F.sum("h").alias("_h"),
     )
-    weighted = F.when(F.col("_h") != 0, F.round(F.try_divide(F.col("_wh"), F.col("_h")), 2))
+    weighted = rounded_quotient("_wh", "_h * 100")
     return agg.select(
         F.col("year").cast("int").alias("year"),
         "industries",
@@ -470,7 +474,7 @@ REAL_WAGE_INDEX_SQL = with_series(
        {sql.ratio('a.avg_national_wage', 'a.avg_national_price')} AS wage_to_price,
        {sql.as_money(sql.rounded(
            f"100 * {sql.cents('a.avg_national_wage')} * {sql.cents(_BASE_PRICE)}",
-           f"{sql.cents('a.avg_national_price')} * {sql.cents(_BASE_WAGE)}",
+           f"{sql.cents('a.avg_national_price')} * {sql.cents(_BASE_WAGE)} * CASE WHEN {_BASE_PRICE} <> 0 THEN 1 ELSE 0 END",
        ))} AS "index"
 FROM aligned_levels a"""
 )
@@ -517,14 +521,14 @@ FROM (SELECT DISTINCT country, year, GDP / CAST(population AS DOUBLE) AS gdp_per
 HEADCOUNT_WEIGHTED_WAGE_SQL = with_series(
     f"""SELECT CAST(year AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS industries,
        {sql.mean('w.avg_wages')} AS unweighted_wage,
-       CASE WHEN sum(h) <> 0 THEN CAST({sql.round_double('sum(CAST(w.avg_wages AS DOUBLE) * h) / sum(h)')}
+       CASE WHEN sum(h) <> 0 THEN CAST({sql.as_money(sql.rounded(f"sum({sql.cents('w.avg_wages')} * h)", 'sum(h) * 100'))}
            AS DECIMAL(18,2)) END AS weighted_wage
 FROM annual_wages w JOIN heads h USING (year, industry_branch_code)
 WHERE w.avg_wages IS NOT NULL
 GROUP BY year""",
     f"""heads AS (
     SELECT payroll_year AS year, industry_branch_code,
-           CAST(SUM({sql.cents('value')}) AS DOUBLE) / 100.0 / CAST(count(value) AS DOUBLE) AS h
+           CAST({sql.rounded(f"SUM({sql.cents('value')}) * {10**12}", 'count(value)', 0)} AS HUGEINT) AS h
     FROM czechia_payroll
     WHERE value_type_code = {HEADCOUNT} AND calculation_code = {FULL_TIME_EQUIVALENT}
       AND industry_branch_code IS NOT NULL

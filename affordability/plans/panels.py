@@ -192,7 +192,7 @@ def panel_roundtrip(spark: SparkSession, src: Sources, dest: str) -> DataFrame:
     The table is partitioned by year, as a large panel would be stored for
     pruning; the read restores the column order.
     """
-    panel = wage_price_panel(AnnualSeries.from_sources(src))
+    panel = wage_price_panel(AnnualSeries.from_sources(src).checkpointed())
     replace_table(panel, dest, partition_by=("year",))
     replace_table(panel, dest, partition_by=("year",))
     return read_stored(spark, dest, like=panel)

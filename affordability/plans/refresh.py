@@ -67,12 +67,15 @@ class PanelStore:
 
     # ---------------------------------------------------------------- state
 
-    def applied_batches(self) -> set[str]:
-        """Ids of the batches already applied (read from the small ledger)."""
+    def _ledger(self) -> DataFrame:
+        """Ids of the batches already applied."""
         if not _exists(self.spark, self.ledger_path):
-            return set()
-        rows = self.spark.read.schema(_LEDGER_SCHEMA).parquet(self.ledger_path).distinct().collect()
-        return {r.batch_id for r in rows}
+            return self.spark.createDataFrame([], _LEDGER_SCHEMA)
+        return self.spark.read.schema(_LEDGER_SCHEMA).parquet(self.ledger_path)
+
+    def is_applied(self, batch_id: str) -> bool:
+        """Whether the batch was applied and committed before."""
+        return not self._ledger().filter(F.col("batch_id") == F.lit(str(batch_id))).isEmpty()
 
     def panel(self) -> DataFrame:
         """The stored panel, in the panel's column order."""
@@ -92,7 +95,7 @@ class PanelStore:
         Returns False (and changes nothing) when the batch was applied before.
         """
         batch_id = str(batch_id)
-        if batch_id in self.applied_batches():
+        if self.is_applied(batch_id):
             return False
         if self._write_partials(batch_id, payroll, prices):
             self._refresh_years(batch_id)
@@ -130,9 +133,15 @@ class PanelStore:
         self.spark.createDataFrame([(batch_id,)], _LEDGER_SCHEMA).write.mode("append").parquet(self.ledger_path)
 
     def _refresh_years(self, batch_id: str) -> None:
-        """Recompute and replace the panel rows of the years this batch touches."""
-        partials = self._partials()
-        touched = partials.filter(F.col("batch_id") == F.lit(batch_id)).select("year").distinct()
+        """Recompute and replace the panel rows of the years this batch touches.
+
+        Only committed batches and this one count: a batch that stopped after
+        storing its sums must be applied again before it does.
+        """
+        done = self._ledger().distinct().unionByName(self.spark.createDataFrame([(batch_id,)], _LEDGER_SCHEMA)).distinct()
+        stored = self._partials()
+        touched = stored.filter(F.col("batch_id") == F.lit(batch_id)).select("year").distinct()
+        partials = stored.join(done, "batch_id", "left_semi")
         merged = S.merge_partials(
             partials.join(touched, "year", "left_semi").drop("batch_id"), ("kind", "year", "code")
         )

@@ -77,6 +77,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
         "calculation_code",
         "industry_branch_code",
         "payroll_year",
+        "payroll_quarter",
     ),
     BRANCHES: ("code", "name"),
     PRICES: ("id", "value", "category_code", "date_from", "region_code"),

@@ -10,6 +10,8 @@ stores tables is written to be rerun from the start.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,14 @@ def read_stored(spark: SparkSession, path: str, like: DataFrame | None = None) -
     return df.select(*like.columns)
 
 
+def _local_folder(spark: SparkSession) -> str:
+    """A temporary folder of this machine, which only a local session can use."""
+    master = spark.sparkContext.master
+    if not re.match(r"local(\[|$)", master):
+        raise ValueError(f"set spark.checkpoint.dir to shared storage: {master} can't reach a local folder")
+    return tempfile.mkdtemp(prefix="affordability-")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory, set from ``spark.checkpoint.dir``.
 
@@ -45,9 +55,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="affordability-")
+        base = _local_folder(spark)
     spark.sparkContext.setCheckpointDir(base)
     return spark.sparkContext.getCheckpointDir()
 
@@ -63,9 +71,7 @@ def scratch_root(spark: SparkSession, *parts: str) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="affordability-")
+        base = _local_folder(spark)
         spark.sparkContext.setCheckpointDir(base)
     return os.path.join(base, *parts)
 

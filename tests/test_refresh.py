@@ -35,7 +35,7 @@ def test_refresh_by_year_batches_equals_full_build(spark, scratch):
     # A repeated batch is recognised and leaves the panel unchanged.
     assert store.apply("b1", payroll=src.payroll) is False
     assert _sorted(store.panel()) == _sorted(full)
-    assert store.applied_batches() == {"b0", "b1", "b2"}
+    assert all(store.is_applied(b) for b in ("b0", "b1", "b2"))
 
 
 def test_refresh_survives_a_stop_before_the_commit(spark, scratch):
@@ -47,15 +47,26 @@ def test_refresh_survives_a_stop_before_the_commit(spark, scratch):
     # written, but before its ledger row: the batch counts as not applied.
     store._write_partials("b1", None, src.prices)
     store._refresh_years("b1")
-    assert "b1" not in store.applied_batches()
+    assert not store.is_applied("b1")
     # Running it again replaces its partial sums instead of adding to them.
     again = PanelStore(spark, root, src.branches, src.categories)
     assert again.apply("b1", prices=src.prices) is True
-    assert again.applied_batches() == {"b0", "b1"}
+    assert again.is_applied("b0") and again.is_applied("b1")
     full = P.wage_price_panel(AnnualSeries.from_sources(src))
     assert _sorted(again.panel()) == _sorted(full)
 
 
+def test_a_stopped_batch_stays_out_of_the_next_one(spark, scratch):
+    src = golden.build(spark)
+    store = PanelStore(spark, os.path.join(scratch, "store"), src.branches, src.categories)
+    store.apply("b0", payroll=src.payroll)
+    # Stopped after its sums were stored; the next batch must not count them.
+    store._write_partials("b1", None, src.prices)
+    store.apply("b2", prices=src.prices)
+    full = P.wage_price_panel(AnnualSeries.from_sources(src))
+    assert _sorted(store.panel()) == _sorted(full)
+
+
 def test_refresh_on_shared_tables(spark, scratch):
     root = os.path.join(data_dir(), "sf0.001")
     src = load_sources(spark, root)
