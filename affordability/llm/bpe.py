@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from affordability.llm.tables import with_package
 
 #: Words and arcs kept per worker process, so that its memory stays bounded.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 CACHED_ARCS = 1_000_000
 #: Added to the last byte of a word, whose tokens carry the word-end mark.
 WORD_END = 256
