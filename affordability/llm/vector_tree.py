@@ -17,8 +17,8 @@ from affordability.llm.tables import stored, with_package
 SAMPLE, BRANCHES, LEAF_ROWS, MAX_LEAVES = 20_000, 8, 400, 2048
 #: Queries whose exact neighbours set how many leaves to visit, and the recall to reach.
 TRIALS, RECALL = 200, 0.96
-#: Rows and queries that one task compares at a time.
-BLOCK = 4096
+#: Rows and queries that are compared with each other at a time.
+BLOCK = 8192
 
 
 @dataclass
@@ -49,6 +49,16 @@ class Tree:
                 open_nodes.extend(self.children[node].tolist())
         return found
 
+    def leaves(self) -> list[int]:
+        """All leaves, those of one branch next to each other."""
+        found, open_nodes = [], [0]
+        while open_nodes:
+            node = open_nodes.pop()
+            open_nodes.extend(self.children[node].tolist())
+            if not len(self.children[node]):
+                found.append(node)
+        return found
+
     def visits(self, query: np.ndarray, most: int) -> list[int]:
         """The first ``most`` leaves for a query, best bin first.
 
@@ -106,14 +116,18 @@ def usable(embedding: Column) -> Column:
     return embedding.isNotNull() & finite & F.exists(embedding, lambda x: x != 0)
 
 
-def _top(queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _top(queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int, met: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions of queries, ids and exact scores of each query's ``k`` best rows, itself left out.
 
+    ``met`` marks, by query and row, which pairs count; by default all do.
+
     A matrix product finds the rows that may be among the best.  Their scores
     are then summed one by one, so that equal vectors get equal scores.
     """
     rough = queries @ vectors.T
     rough[own[:, None] == ids[None, :]] = -np.inf
+    if met is not None:
+        rough[~met] = -np.inf
     k = min(k, len(ids))
     edge = np.partition(rough, len(ids) - k, axis=1)[:, len(ids) - k]
     slack = 1e-9 * np.sqrt((queries**2).sum(axis=1)) * np.sqrt((vectors**2).sum(axis=1).max())
@@ -189,36 +203,68 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
     trials = [tuple(r) for r in placed.where("asks").where(share(TRIALS, most["asks"])).select("vec_id", "embedding").orderBy("vec_id").limit(2 * TRIALS).collect()]
     visits = _visits_for(placed, tree, trials, k, recall)
 
+    bins = pack_leaves(tree, dict(placed.groupBy("leaf").count().collect()))
+    bin_of = F.create_map(*(F.lit(x) for leaf, (number, _) in bins.items() for x in (leaf, number)))
+    blocks_of = F.create_map(*(F.lit(x) for number, n in {b: n for b, n in bins.values()}.items() for x in (number, n)))
+
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            leaves = [shared.value.visits(np.asarray(q), visits) for q in frame["embedding"]]
-            yield frame.assign(leaf=leaves)
-
-    asked = placed.where("asks").select("vec_id", "embedding").mapInPandas(ask, "vec_id long, embedding array<double>, leaf array<int>")
-    asked = stored(asked.select("vec_id", "embedding", F.explode("leaf").alias("leaf")))
-    blocks = lambda df, name: df.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    # One row for each leaf, of which there are MAX_LEAVES at most.
-    plan = F.broadcast(stored(blocks(placed, "row_blocks").join(blocks(asked, "query_blocks"), "leaf")))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
-    left = placed.join(plan, "leaf").select("leaf", own("row_blocks").alias("r"), every("query_blocks").alias("q"), "vec_id", "embedding")
-    right = asked.join(plan, "leaf").select("leaf", every("row_blocks").alias("r"), own("query_blocks").alias("q"), "vec_id", "embedding")
+            for at in range(0, len(frame), 512):
+                rows = []
+                for vec, query in frame[["vec_id", "embedding"]].iloc[at : at + 512].itertuples(index=False):
+                    wanted: dict[int, list[int]] = {}
+                    for leaf in shared.value.visits(np.asarray(query), visits):
+                        if leaf in bins:
+                            wanted.setdefault(bins[leaf][0], []).append(leaf)
+                    rows += [(vec, query, number, leaves) for number, leaves in wanted.items()]
+                yield pd.DataFrame(rows, columns=["vec_id", "embedding", "bin", "leaves"])
+
+    asked = placed.where("asks").select("vec_id", "embedding").mapInPandas(ask, "vec_id long, embedding array<double>, bin int, leaves array<int>")
+    asked = stored(asked)
+    # One row for each bin, of which there are no more than leaves.
+    shares = F.broadcast(asked.groupBy("bin").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("query_blocks")))
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    own = lambda n: F.pmod(F.xxhash64("vec_id"), n).cast("int")
+    left = placed.withColumn("bin", bin_of[F.col("leaf")]).join(shares, "bin")
+    left = left.select("bin", own(blocks_of[F.col("bin")]).alias("r"), every(F.col("query_blocks")).alias("q"), "vec_id", "embedding", "leaf")
+    right = asked.join(shares, "bin").select("bin", every(blocks_of[F.col("bin")]).alias("r"), own(F.col("query_blocks")).alias("q"), "vec_id", "embedding", "leaves")
 
     def compare(some: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(some) or not len(queries):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         ids, matrix = some["vec_id"].to_numpy(), np.stack(some["embedding"])
+        there, place = np.unique(some["leaf"], return_inverse=True)
         parts = []
         for at in range(0, len(queries), 512):
             part = queries.iloc[at : at + 512]
-            query, vec, score = _top(np.stack(part["embedding"]), ids, matrix, part["vec_id"].to_numpy(), k)
+            open_leaves = np.stack([np.isin(there, leaves) for leaves in part["leaves"]])
+            query, vec, score = _top(np.stack(part["embedding"]), ids, matrix, part["vec_id"].to_numpy(), k, open_leaves[:, place])
             parts.append(pd.DataFrame({"query_id": part["vec_id"].to_numpy()[query], "vec_id": vec, "score": score}))
         return pd.concat(parts)
 
-    keys = ["leaf", "r", "q"]
+    keys = ["bin", "r", "q"]
     return _best(left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(compare, FOUND), k)
 
 
+def pack_leaves(tree: Tree, rows: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """The bin of each leaf that has rows, and the number of blocks of that bin.
+
+    Neighbouring leaves share a bin of up to ``BLOCK`` rows, so that a query
+    meets few bins and each gives it its best rows once.  A larger leaf has a
+    bin of its own, in several blocks.
+    """
+    found: dict[int, tuple[int, int]] = {}
+    number = size = 0
+    for leaf in tree.leaves():
+        own = rows.get(leaf, 0)
+        if own:
+            if size and size + own > BLOCK:
+                number, size = number + 1, 0
+            size += own
+            found[leaf] = number, max(1, -(-own // BLOCK))
+    return found
+
+
 def _visits_for(placed: DataFrame, tree: Tree, trials: list[tuple[int, list[float]]], k: int, recall: float) -> int:
     """Leaves that the trial queries must visit for this share of their true neighbours."""
     leaves = sum(not len(c) for c in tree.children)
