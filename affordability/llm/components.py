@@ -41,7 +41,9 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         if now == state:
             break
         state = now
-    return pairs.select("node", F.col("near").alias("component"))
+    return pairs.select("node", F.col("near").alias("component")).unionByName(
+        pairs.select(F.col("near").alias("node"), F.col("near").alias("component")).distinct()
+    )
 
 
 def _state(pairs: DataFrame) -> tuple:

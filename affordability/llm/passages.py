@@ -110,9 +110,9 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     """Passages of documents that an earlier document (by ``doc_id``) has too.
 
     Returns ``doc_id``, ``start`` and ``until`` (bytes of the UTF-8 text),
-    ``words``, ``kept_doc_id`` (the smallest id that has its first paragraph)
-    and ``component_id`` (that paragraph's group).  The document of
-    ``kept_doc_id`` keeps the passage.  Repeats within one document don't
+    ``words``, ``kept_doc_id`` (the smallest id that has one of its paragraphs)
+    and ``component_id`` (that paragraph's group).  Of each paragraph, the
+    smallest id that has it keeps it.  Repeats within one document don't
     count, and neither do passages of fewer than ``min_words`` words.  Null and
     empty texts have none.  ``doc_id`` must not be null; rows that repeat an id
     count as one document.  Other columns are ignored.
@@ -134,7 +134,7 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, recall: f
         runs.groupBy("doc_id", "run")
         .agg(
             F.min("start").alias("start"), F.max("until").alias("until"), F.sum("words").cast("int").alias("words"),
-            F.min_by("kept_doc_id", "start").alias("kept_doc_id"), F.min_by("component_id", "start").alias("component_id"),
+            F.min_by("component_id", F.struct("kept_doc_id", "start")).alias("component_id"), F.min("kept_doc_id").alias("kept_doc_id"),
         )
         .where(F.col("words") >= min_words)
         .drop("run")
