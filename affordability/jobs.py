@@ -258,6 +258,10 @@ def approx_price_quartiles(spark: SparkSession, root: str) -> DataFrame:
     return X.approx_price_quartiles(load_sources(spark, root))
 
 
+def gini_vs_real_wage(spark: SparkSession, root: str) -> DataFrame:
+    return X.gini_vs_real_wage(*_series_and_macro(spark, root))
+
+
 def headcount_weighted_wage(spark: SparkSession, root: str) -> DataFrame:
     return X.headcount_weighted_wage(load_sources(spark, root))
 

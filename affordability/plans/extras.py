@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from affordability.functions.labels import (
     DECLINE,
+    DEFAULT_COUNTRY,
     DEFAULT_THRESHOLD,
     FULL_TIME_EQUIVALENT,
     GROSS_WAGE,
@@ -30,6 +31,7 @@ from affordability.functions.numeric import (
     money,
     pack_units,
     ratio,
+    real_growth_pct,
     rounded_quotient,
     units_affordable,
     whole_sql,
@@ -215,6 +217,32 @@ def real_wage_index(series: AnnualSeries) -> DataFrame:
     ).orderBy("year")
 
 
+def gini_vs_real_wage(series: AnnualSeries, macro: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """A country's Gini coefficient beside the real wage index, each with its yearly change.
+
+    One row per panel year; the Gini is NULL where the macro panel has none.
+    Changes compare with the nearest earlier panel year: in points for the
+    Gini, in percent (taken on whole cents, rounded once) for the real wage.
+    """
+    gini = macro.filter(F.col("country") == F.lit(country)).groupBy("year").agg(F.max("gini").alias("gini"))
+    rows = real_wage_index(series).join(gini, "year", "left")
+    before = Window.orderBy("year")
+    rows = rows.withColumns(
+        {
+            "_gini": F.lag("gini").over(before),
+            "_wage": F.lag("avg_national_wage").over(before),
+            "_price": F.lag("avg_national_price").over(before),
+        }
+    )
+    return rows.select(
+        F.col("year").cast("int").alias("year"),
+        "gini",
+        (F.col("gini") - F.col("_gini")).alias("gini_change"),
+        F.col("index").alias("real_wage_index"),
+        real_growth_pct("avg_national_wage", "_wage", "avg_national_price", "_price").alias("real_wage_change_pct"),
+    ).orderBy("year")
+
+
 def category_wage_gap(series: AnnualSeries, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Each category's price growth against national wage growth, per year."""
     wage = Q.price_wage_gap(series, threshold).filter(F.col("wage_growth_pct").isNotNull())

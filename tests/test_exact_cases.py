@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from affordability.functions.numeric import index_pct, real_growth_pct
 from affordability.plans import extras as X
+from affordability.plans.panels import AnnualSeries, macro_panel
 from tests import golden
 
 
@@ -24,3 +26,21 @@ def test_weighted_wage_rounds_an_exact_half_cent_up(spark):
     row = X.headcount_weighted_wage(src).first()
     # Equal headcounts: (27612.28 + 17873.51) / 2 = 22742.895.
     assert (row["unweighted_wage"], row["weighted_wage"]) == (Decimal("22742.90"), Decimal("22742.90"))
+
+
+def test_gini_beside_real_wage(spark):
+    wages = (("100.00", 2006), ("110.00", 2007), ("110.00", 2008))
+    payroll = [(year, "A", 1, 100, Decimal(value)) for value, year in wages]
+    prices = [(dt.datetime(year, 3, 1), 1, None, Decimal(value)) for year, value in ((2006, "10.00"), (2007, "10.00"), (2008, "0.00"))]
+    economies = [("Czech Republic", year, 9.0, 1000, gini, 15.0, None, None) for year, gini in ((2006, 25.0), (2006, 25.0), (2007, 26.5), (2008, None))]
+    src = golden.build(spark, payroll=payroll, prices=prices, branches=[("A", "First")], economies=economies)
+    series = AnnualSeries.from_sources(src)
+    macro = macro_panel(src.economies, src.countries, series.panel_years())
+    got = [tuple(r) for r in X.gini_vs_real_wage(series, macro).collect()]
+    # The wage buys 10, 11, then an unknown number of units.
+    assert got == [
+        (2006, 25.0, None, Decimal("100.00"), None),
+        (2007, 26.5, 1.5, Decimal("110.00"), Decimal("10.00")),
+        (2008, None, None, None, None),
+    ]
+    assert all(r["gini"] is None for r in X.gini_vs_real_wage(series, macro, "Nowhere").collect())
