@@ -59,7 +59,9 @@ def paragraphs_of(texts: list[str | None], bands: int) -> Iterator[tuple[np.ndar
         stop = until - SHINGLE_WORDS + 1
         spans = np.stack([first, stop], axis=1).ravel()
         mark = mixed(np.add.reduceat(mixed(shingles, 99), spans)[::2])
-        values = np.stack([mixed(np.minimum.reduceat(mixed(shingles, band + 1), spans)[::2], band + 1) for band in range(bands)], axis=1)
+        values = np.empty((len(first), bands), np.uint64)
+        for band in range(bands):
+            values[:, band] = mixed(np.minimum.reduceat(mixed(shingles, band + 1), spans)[::2], band + 1)
         inside = np.zeros(len(shingles) + 1, np.int8)
         np.add.at(inside, first, 1)
         np.add.at(inside, stop, -1)
@@ -72,7 +74,7 @@ def paragraphs_of(texts: list[str | None], bands: int) -> Iterator[tuple[np.ndar
 
 
 def paragraphs(docs: DataFrame, bands: int) -> DataFrame:
-    """The paragraphs of every document, whole texts cut; bytes count in UTF-8."""
+    """The paragraphs of every document, whole texts cut; bytes count in UTF-8.  Without bands there are no MinHash values."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,19 +93,50 @@ def paragraphs(docs: DataFrame, bands: int) -> DataFrame:
 
 
 def link_paragraphs(found: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links between unequal paragraphs whose shingle sets have at least this Jaccard similarity.
-
-    Paragraphs that share a MinHash value in a band are candidates; of each
-    such group the two outermost hashes stand for it.  The exact similarity of
-    each candidate pair decides.
+    """Links (``a``, ``b``) between unequal paragraphs of at least this Jaccard similarity.
+
+    Paragraphs that share a MinHash value in a band are candidates.  Every link
+    returned is checked on the whole shingle sets, and paragraphs joined by a
+    chain of such candidates are joined by a chain of links; links that add
+    nothing to a chain may be missing.
+
+    A common phrase can bring very many paragraphs together, most of them alike
+    in the phrase only.  So shingles that no other candidate has are set aside:
+    paragraphs with the same ``core`` of other shingles differ in their number
+    of shingles only, and the smallest stands for them all.  Cores meet on one
+    of their rarest shingles, which sets this similar must share.
     """
-    met = found.select("mark", F.posexplode("bands").alias("band", "value")).groupBy("band", "value")
-    pairs = stored(met.agg(F.min("mark").alias("a"), F.max("mark").alias("b")).where("a != b").select("a", "b").distinct())
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("mark")).distinct()
-    sets = stored(found.select("mark", "shingles").join(ends, "mark", "left_semi").groupBy("mark").agg(F.first("shingles").alias("shingles")))
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    alike = F.size(F.array_intersect("x", "y")) >= similarity * F.size(F.array_union("x", "y"))
-    return both.where(alike).select("a", "b")
+    least_shared = lambda n: F.ceil(similarity * n - 1e-9)
+    alike = lambda shared, n, m: shared >= similarity * (n + m - shared) - 1e-9
+    banded = found.select("mark", F.posexplode("bands").alias("band", "value"))
+    crowded = banded.groupBy("band", "value").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low != high")
+    met = stored(banded.join(crowded.select("band", "value"), ["band", "value"], "left_semi").distinct())
+
+    sets = found.select("mark", "shingles").join(met.select("mark").distinct(), "mark", "left_semi").groupBy("mark")
+    sets = stored(sets.agg(F.array_distinct(F.first("shingles")).alias("shingles")))
+    tokens = sets.select("mark", F.size("shingles").alias("n"), F.explode("shingles").alias("token"))
+    seen = tokens.groupBy("token").agg(F.count("*").alias("seen")).where("seen > 1")
+    cores = tokens.join(seen, "token").groupBy("mark", "n").agg(F.sort_array(F.collect_list(F.struct("seen", "token")))["token"].alias("core"))
+    cores = stored(cores.where(F.size("core") >= least_shared(F.col("n"))).withColumn("kind", F.xxhash64("core")))
+    kinds = stored(cores.groupBy("kind").agg(F.min(F.struct("n", "mark")).alias("least"), F.first("core").alias("core")))
+    kinds = kinds.select("kind", "core", F.col("least.n").alias("least"), F.col("least.mark").alias("lead"))
+    members = cores.select("kind", "mark", "n")
+
+    same = members.join(kinds, "kind").where((F.col("mark") != F.col("lead")) & alike(F.size("core"), F.col("n"), F.col("least")))
+    rarest = F.slice("core", 1, (F.size("core") - least_shared(F.col("least")) + 1).cast("int"))
+    places = met.join(members, "mark").select("band", "value", "kind").distinct()
+    places = places.join(kinds.select("kind", F.explode(rarest).alias("token")), "kind")
+    x, y = places.alias("x"), places.alias("y")
+    on = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("band", "value", "token")]
+    pairs = x.join(y, [*on, F.col("x.kind") < F.col("y.kind")]).select(F.col("x.kind").alias("kind"), F.col("y.kind").alias("other")).distinct()
+    other = kinds.toDF("other", "other_core", "other_least", "other_lead")
+    pairs = pairs.join(kinds, "kind").join(other, "other").withColumn("shared", F.size(F.array_intersect("core", "other_core")))
+    pairs = stored(pairs.where(alike(F.col("shared"), F.col("least"), F.col("other_least"))).drop("core", "other_core"))
+    ways = pairs.select("kind", "shared", F.col("other_lead").alias("to"), F.col("other_least").alias("size")).unionByName(
+        pairs.select(F.col("other").alias("kind"), "shared", F.col("lead").alias("to"), F.col("least").alias("size"))
+    )
+    across = members.join(ways, "kind").where(alike(F.col("shared"), F.col("n"), F.col("size")))
+    return same.select(F.col("mark").alias("a"), F.col("lead").alias("b")).unionByName(across.select(F.col("mark").alias("a"), F.col("to").alias("b")))
 
 
 def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, min_words: int = MIN_WORDS) -> DataFrame:
@@ -117,8 +150,8 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     empty texts have none.  ``doc_id`` must not be null; rows that repeat an id
     count as one document.  Other columns are ignored.
     """
-    found = paragraphs(docs, band_count(similarity, recall))
-    groups = connected_components(link_paragraphs(found, similarity), "a", "b")
+    groups = connected_components(link_paragraphs(paragraphs(docs, band_count(similarity, recall)), similarity), "a", "b")
+    found = paragraphs(docs, 0)
     seen = found.groupBy("mark").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     grouped = seen.join(groups, seen.mark == groups.node, "left").withColumn("component_id", F.coalesce("component", "mark"))
     alone = grouped.where("component is null and low < high").select("mark", "component_id", F.col("low").alias("kept_doc_id"))

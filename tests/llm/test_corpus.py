@@ -112,6 +112,25 @@ def test_a_passage_inside_other_texts_is_found_and_cut(spark):
     assert [n for n, t in texts.items() if middle in t] == [1] and texts[50] == rows[12][1]
 
 
+def test_paragraph_groups_equal_brute_force(spark):
+    rng = random.Random(12)
+    sets = {frozenset([*range(20 * (n % 7), 20 * (n % 7) + 12 - rng.randint(0, 3)), *(rng.randint(1000, 1400) for _ in range(rng.randint(0, 4)))]) for n in range(400)}
+    sets = sorted(map(sorted, sets))
+    # All collide, in one band, and some come twice.
+    rows = [(n, [5], s + s[:1]) for n, s in enumerate(sets)] + [(n, [5], s + s[:1]) for n, s in enumerate(sets[:50])]
+    links = passages.link_paragraphs(spark.createDataFrame(rows, "mark long, bands array<long>, shingles array<int>"))
+    assert all(len({*sets[r.a]} & {*sets[r.b]}) >= 0.8 * len({*sets[r.a]} | {*sets[r.b]}) for r in links.collect())
+    group = {r["node"]: r["component"] for r in components.connected_components(links, "a", "b").collect()}
+    wanted = list(range(len(sets)))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if len({*x} & {*y}) >= 0.8 * len({*x} | {*y}) and wanted[i] != wanted[j]:
+                low, high = sorted((wanted[i], wanted[j]))
+                wanted = [low if w == high else w for w in wanted]
+    assert len({*wanted}) < len(sets) - 50
+    assert [group.get(n, n) for n in range(len(sets))] == wanted
+
+
 def test_simhash_groups_equal_brute_force(spark):
     rng = random.Random(8)
     base = [rng.getrandbits(64) for _ in range(60)]
