@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from affordability.plans import composition as CO
 from affordability.plans import detail as DT
 from affordability.plans import extras as X
 from affordability.plans import followups as FU
 from affordability.plans import panels as P
 from affordability.plans import quality as QA
 from affordability.plans import questions as Q
+from affordability.plans.cleaning import clean_fact_tables as _clean_fact_tables
 from affordability.plans.panels import AnnualSeries
 from affordability.plans.research import research_run_all as _research_run_all
 from affordability.sources.sinks import run_folder
@@ -266,9 +268,29 @@ def headcount_weighted_wage(spark: SparkSession, root: str) -> DataFrame:
     return X.headcount_weighted_wage(load_sources(spark, root))
 
 
+def same_basket_inflation(spark: SparkSession, root: str) -> DataFrame:
+    return CO.same_basket_inflation(annual_prices(spark, root))
+
+
+def food_price_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    return CO.food_price_seasonality(load_sources(spark, root))
+
+
+def wage_growth_decomposition(spark: SparkSession, root: str) -> DataFrame:
+    return CO.wage_growth_decomposition(load_sources(spark, root))
+
+
+def published_wage_check(spark: SparkSession, root: str) -> DataFrame:
+    return CO.published_wage_check(load_sources(spark, root))
+
+
 # -------------------------------------------------------------- data checks
 
 
+def clean_fact_tables(spark: SparkSession, root: str) -> DataFrame:
+    return _clean_fact_tables(spark, load_sources(spark, root), run_folder(spark, "clean"))
+
+
 def validate_inputs(spark: SparkSession, root: str) -> DataFrame:
     return QA.validate_inputs(load_sources(spark, root))
 

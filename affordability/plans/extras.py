@@ -370,12 +370,11 @@ def approx_price_quartiles(src: Sources, accuracy: int = QUANTILE_ACCURACY) -> D
     )
 
 
-def headcount_weighted_wage(src: Sources, calculation: int = FULL_TIME_EQUIVALENT) -> DataFrame:
-    """National wage per payroll year, unweighted and weighted by headcount.
+def wages_and_headcounts(src: Sources, calculation: int = FULL_TIME_EQUIVALENT) -> DataFrame:
+    """Annual wages beside ``h``, the mean headcount, for industries and years that have both.
 
     Wages are the rounded annual means; headcounts are exact annual means of
-    the headcount statistic, held as whole numbers of 10**-14.  The weighted
-    mean is taken on whole numbers and rounded once.
+    the headcount statistic, held as whole numbers of 10**-14.
     """
     facts = src.payroll.filter(
         F.col("value_type_code").isin(GROSS_WAGE, HEADCOUNT)
@@ -391,7 +390,15 @@ def headcount_weighted_wage(src: Sources, calculation: int = FULL_TIME_EQUIVALEN
     heads = partials.filter((F.col("value_type_code") == F.lit(HEADCOUNT)) & (F.col("value_count") > 0)).select(
         "year", "industry_branch_code", mean_heads.alias("h")
     )
-    both = wages.join(heads, ["year", "industry_branch_code"], "inner")
+    return wages.join(heads, ["year", "industry_branch_code"], "inner")
+
+
+def headcount_weighted_wage(src: Sources, calculation: int = FULL_TIME_EQUIVALENT) -> DataFrame:
+    """National wage per payroll year, unweighted and weighted by headcount.
+
+    The weighted mean is taken on whole numbers and rounded once.
+    """
+    both = wages_and_headcounts(src, calculation)
     agg = both.groupBy("year").agg(
         F.count(F.lit(1)).alias("industries"),
         mean_money("avg_wages").alias("unweighted_wage"),

@@ -2,8 +2,8 @@
 
 Counts are taken with aggregations that combine map-side: fact rows are
 first reduced per code (a handful of groups) before the comparison with the
-code lists, so no fact row is joined.  Only the repeated-row check needs a
-full-row grouping, which shuffles each row once.
+code lists, so no fact row is joined.  The repeated-row check needs a full-row
+grouping, which shuffles each row once; the other counts are taken from it.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from affordability.sources.schemas import (
     ECONOMIES,
     PAYROLL,
     PRICES,
-    SCHEMAS,
 )
+from affordability.sources.sinks import ensure_checkpoint_dir
 from affordability.sources.tables import Sources
 
 
@@ -42,18 +42,19 @@ def duplicate_key_rows(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return counts.agg(F.sum(F.when(F.col("c") > 1, F.col("c"))).alias("n"))
 
 
-def repeated_rows(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Rows minus distinct rows: copies beyond the first of each row."""
-    counts = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("c"))
-    return counts.agg(F.sum(F.col("c") - F.lit(1)).alias("n"))
+def counts_per_code(facts: DataFrame, code: str) -> DataFrame:
+    """Rows, NULL values and copies beyond the first of each row, per code.
 
-
-def _per_code(facts: DataFrame, code: str) -> DataFrame:
-    """Row and NULL-value counts per code; one small row per distinct code."""
-    return facts.groupBy(code).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("value").isNull()).alias("nulls"),
-    )
+    One scan serves all three: equal rows are counted first, and the counts are
+    then added up to one small row per distinct code, which is stored.
+    """
+    ensure_checkpoint_dir(facts.sparkSession)
+    counts = facts.groupBy(*facts.columns).agg(F.count(F.lit(1)).alias("c"))
+    return counts.groupBy(code).agg(
+        F.sum("c").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("c"))).alias("nulls"),
+        F.sum(F.col("c") - F.lit(1)).alias("copies"),
+    ).checkpoint()
 
 
 class DuplicateKeyError(ValueError):
@@ -88,8 +89,8 @@ def validate_inputs(src: Sources) -> DataFrame:
 
     Nothing is changed or dropped; the report only counts.
     """
-    pay_codes = _per_code(src.payroll, "industry_branch_code")
-    price_codes = _per_code(src.prices, "category_code")
+    pay_codes = counts_per_code(src.payroll, "industry_branch_code")
+    price_codes = counts_per_code(src.prices, "category_code")
     branch_codes = src.branches.select(F.col("code").alias("industry_branch_code"))
     category_codes = src.categories.select(F.col("code").alias("category_code"))
 
@@ -110,8 +111,8 @@ def validate_inputs(src: Sources) -> DataFrame:
         _check(ECONOMIES, "duplicate_key", duplicate_key_rows(src.economies, ("country", "year"))),
         _check(PAYROLL, "unknown_code", unknown_pay),
         _check(PRICES, "unknown_code", unknown_price),
-        _check(PAYROLL, "repeated_row", repeated_rows(src.payroll, tuple(SCHEMAS[PAYROLL].names))),
-        _check(PRICES, "repeated_row", repeated_rows(src.prices, tuple(SCHEMAS[PRICES].names))),
+        _check(PAYROLL, "repeated_row", pay_codes.agg(F.sum("copies").alias("n"))),
+        _check(PRICES, "repeated_row", price_codes.agg(F.sum("copies").alias("n"))),
         _check(PAYROLL, "null_value", pay_codes.agg(F.sum("nulls").alias("n"))),
         _check(PRICES, "null_value", price_codes.agg(F.sum("nulls").alias("n"))),
     ]

@@ -155,10 +155,10 @@ def test_validate_inputs_counts(spark):
 
 
 def test_repeated_rows_count_copies_beyond_the_first(spark):
-    from affordability.plans.quality import repeated_rows
+    from affordability.plans.quality import counts_per_code
 
     df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a"), (2, "b"), (2, None), (2, None)], "k int, v string")
-    assert repeated_rows(df, ("k", "v")).first().n == 3
+    assert sum(r["copies"] for r in counts_per_code(df.withColumnRenamed("v", "value"), "k").collect()) == 3
 
 
 def test_headcount_weighting(spark):
