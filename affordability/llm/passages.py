@@ -17,25 +17,29 @@ from affordability.llm.words import mixed, shingle_hashes, word_blocks
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.95
-#: A paragraph begins where a word pair has the smallest hash of so many words to either side.
+#: MinHash values that must all be equal in a band; one alone lets most unlike lines meet.
+BAND_VALUES = 2
+#: A piece begins where a word pair has the smallest hash of so many words to either side.
 CUT_REACH = 6
 #: Repeated paragraphs in a row make a passage from this many words on.
 MIN_WORDS = 20
 
-PARAGRAPH = "doc_id long, start int, until int, words int, mark long, bands array<long>, shingles array<int>"
+PARAGRAPH = "doc_id long, start int, until int, word int, words int, mark long, bands array<long>, shingles array<int>"
 
 
 def band_count(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """Bands of one MinHash value each that find a pair of this similarity with this probability."""
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity)))
+    """Bands that find a pair of this similarity with this probability."""
+    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity**BAND_VALUES)))
 
 
 def paragraphs_of(texts: list[str | None], bands: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Cut texts into paragraphs: text number, first and end byte, words, hash, MinHash values, shingles.
+    """Cut texts into paragraphs: text number, first and end byte, first word, words, hash, MinHash values, shingles.
 
-    Cuts depend only on the words nearby, so a passage that is copied into
-    another text is cut alike there, but for its ends.  Paragraphs with fewer
-    words than a shingle are left out.
+    Every text is cut twice.  Its lines are long enough to stay similar when a
+    few words change.  Its pieces of about a dozen words are cut at places that
+    depend only on the words nearby, so a passage that is copied into another
+    text is cut alike there, but for its ends.  A line that is one piece comes
+    once, and those with fewer words than a shingle are left out.
     """
     for block in word_blocks(texts):
         size, text = len(block.hash), block.text
@@ -49,28 +53,38 @@ def paragraphs_of(texts: list[str | None], bands: int) -> Iterator[tuple[np.ndar
             cut[:-reach] &= ~near | (pairs[:-reach] <= pairs[reach:])
         cut[0] = True
         cut[1:] |= text[1:] != text[:-1]
-        first = np.flatnonzero(cut)
-        until = np.append(first[1:], size)
-        long_enough = until - first >= SHINGLE_WORDS
-        first, until = first[long_enough], until[long_enough]
-        if not len(first):
-            continue
+        breaks = np.cumsum((block.data == 10) | (block.data == 13))
+        line = np.ones(size, bool)
+        line[1:] = (text[1:] != text[:-1]) | (breaks[block.start[1:]] > breaks[block.end[:-1] - 1])
         shingles = np.append(shingle_hashes(block.hash, SHINGLE_WORDS), np.uint64(0))
-        stop = until - SHINGLE_WORDS + 1
-        spans = np.stack([first, stop], axis=1).ravel()
-        mark = mixed(np.add.reduceat(mixed(shingles, 99), spans)[::2])
-        values = np.empty((len(first), bands), np.uint64)
-        for band in range(bands):
-            values[:, band] = mixed(np.minimum.reduceat(mixed(shingles, band + 1), spans)[::2], band + 1)
-        inside = np.zeros(len(shingles) + 1, np.int8)
-        np.add.at(inside, first, 1)
-        np.add.at(inside, stop, -1)
-        own = shingles[np.cumsum(inside[:-1]) > 0].astype(np.uint32).view(np.int32)
-        origin = block.origin[text[first]]
-        yield (
-            block.first_text + text[first], block.start[first] - origin, block.end[until - 1] - origin,
-            until - first, mark.view(np.int64), values.view(np.int64), stop - first, own,
-        )
+        summed, salted = mixed(shingles, 99), [mixed(shingles, n + 1) for n in range(bands * BAND_VALUES)]
+        for begins, others in ((cut, None), (line, cut)):
+            first = np.flatnonzero(begins)
+            until = np.append(first[1:], size)
+            wanted = until - first >= SHINGLE_WORDS
+            if others is not None:
+                pieces = np.append(np.cumsum(others), others.sum() + 1)
+                wanted &= ~(others[first] & np.append(others, True)[until] & (pieces[until] == pieces[first] + 1))
+            first, until = first[wanted], until[wanted]
+            if not len(first):
+                continue
+            stop = until - SHINGLE_WORDS + 1
+            spans = np.stack([first, stop], axis=1).ravel()
+            mark = mixed(np.add.reduceat(summed, spans)[::2])
+            values = np.zeros((len(first), bands), np.uint64)
+            for n, hashes in enumerate(salted):
+                band = n // BAND_VALUES
+                values[:, band] = mixed(values[:, band] + np.minimum.reduceat(hashes, spans)[::2], band + 1)
+            inside = np.zeros(len(shingles) + 1, np.int8)
+            np.add.at(inside, first, 1)
+            np.add.at(inside, stop, -1)
+            own = shingles[np.cumsum(inside[:-1]) > 0].astype(np.uint32).view(np.int32)
+            number = text[first]
+            origin = block.origin[number]
+            yield (
+                block.first_text + number, block.start[first] - origin, block.end[until - 1] - origin, first - np.searchsorted(text, number),
+                until - first, mark.view(np.int64), values.view(np.int64), stop - first, own,
+            )
 
 
 def paragraphs(docs: DataFrame, bands: int) -> DataFrame:
@@ -79,14 +93,15 @@ def paragraphs(docs: DataFrame, bands: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for number, start, until, words, mark, values, sizes, own in paragraphs_of(batch.column(1).to_pylist(), bands):
+            for number, start, until, word, words, mark, values, sizes, own in paragraphs_of(batch.column(1).to_pylist(), bands):
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 columns = [
-                    pa.array(ids[number]), pa.array(start, pa.int32()), pa.array(until, pa.int32()), pa.array(words, pa.int32()), pa.array(mark),
+                    pa.array(ids[number]), pa.array(start, pa.int32()), pa.array(until, pa.int32()),
+                    pa.array(word, pa.int32()), pa.array(words, pa.int32()), pa.array(mark),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(mark) + 1, dtype=np.int32) * bands), pa.array(values.ravel())),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(own)),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "until", "words", "mark", "bands", "shingles"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "until", "word", "words", "mark", "bands", "shingles"])
 
     chosen = with_package(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return chosen.mapInArrow(run, PARAGRAPH)
@@ -95,7 +110,8 @@ def paragraphs(docs: DataFrame, bands: int) -> DataFrame:
 def link_paragraphs(found: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (``a``, ``b``) between unequal paragraphs of at least this Jaccard similarity.
 
-    Paragraphs that share a MinHash value in a band are candidates.  Every link
+    Paragraphs that share the value of a band are candidates; those of different
+    bands never meet, as each band has its own hash.  Every link
     returned is checked on the whole shingle sets, and paragraphs joined by a
     chain of such candidates are joined by a chain of links; links that add
     nothing to a chain may be missing.
@@ -108,9 +124,9 @@ def link_paragraphs(found: DataFrame, similarity: float = SIMILARITY) -> DataFra
     """
     least_shared = lambda n: F.ceil(similarity * n - 1e-9)
     alike = lambda shared, n, m: shared >= similarity * (n + m - shared) - 1e-9
-    banded = found.select("mark", F.posexplode("bands").alias("band", "value"))
-    crowded = banded.groupBy("band", "value").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low != high")
-    met = stored(banded.join(crowded.select("band", "value"), ["band", "value"], "left_semi").distinct())
+    banded = found.select("mark", F.explode("bands").alias("value"))
+    crowded = banded.groupBy("value").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low != high")
+    met = stored(banded.join(crowded.select("value"), "value", "left_semi").distinct())
 
     sets = found.select("mark", "shingles").join(met.select("mark").distinct(), "mark", "left_semi").groupBy("mark")
     sets = stored(sets.agg(F.array_distinct(F.first("shingles")).alias("shingles")))
@@ -124,10 +140,10 @@ def link_paragraphs(found: DataFrame, similarity: float = SIMILARITY) -> DataFra
 
     same = members.join(kinds, "kind").where((F.col("mark") != F.col("lead")) & alike(F.size("core"), F.col("n"), F.col("least")))
     rarest = F.slice("core", 1, (F.size("core") - least_shared(F.col("least")) + 1).cast("int"))
-    places = met.join(members, "mark").select("band", "value", "kind").distinct()
+    places = met.join(members, "mark").select("value", "kind").distinct()
     places = places.join(kinds.select("kind", F.explode(rarest).alias("token")), "kind")
     x, y = places.alias("x"), places.alias("y")
-    on = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("band", "value", "token")]
+    on = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("value", "token")]
     pairs = x.join(y, [*on, F.col("x.kind") < F.col("y.kind")]).select(F.col("x.kind").alias("kind"), F.col("y.kind").alias("other")).distinct()
     other = kinds.toDF("other", "other_core", "other_least", "other_lead")
     pairs = pairs.join(kinds, "kind").join(other, "other").withColumn("shared", F.size(F.array_intersect("core", "other_core")))
@@ -159,14 +175,16 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     joined = stored(joined)
     first = joined.groupBy("component_id").agg(F.min("low").alias("kept_doc_id"), F.max("high").alias("last")).where("kept_doc_id < last")
     repeated = stored(alone.unionByName(joined.join(first, "component_id").select("mark", "component_id", "kept_doc_id")))
-    hits = found.select("doc_id", "start", "until", "words", "mark").join(repeated, "mark").where("doc_id != kept_doc_id").drop("mark").distinct()
-    order = Window.partitionBy("doc_id").orderBy("start")
-    gap = F.col("start") - F.lag("until").over(order)
-    runs = hits.withColumn("begins", F.when(gap <= 2, 0).otherwise(1)).withColumn("run", F.sum("begins").over(order))
+    hits = found.select("doc_id", "start", "until", "word", "words", "mark").join(repeated, "mark").where("doc_id != kept_doc_id").drop("mark").distinct()
+    # Lines and pieces overlap, so a run of them counts its words by their places in the text.
+    order = Window.partitionBy("doc_id").orderBy("start", "until")
+    hits = hits.withColumn("last", F.col("word") + F.col("words"))
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = hits.withColumn("begins", F.when(F.col("word") <= reached, 0).otherwise(1)).withColumn("run", F.sum("begins").over(order))
     return (
         runs.groupBy("doc_id", "run")
         .agg(
-            F.min("start").alias("start"), F.max("until").alias("until"), F.sum("words").cast("int").alias("words"),
+            F.min("start").alias("start"), F.max("until").alias("until"), (F.max("last") - F.min("word")).alias("words"),
             F.min_by("component_id", F.struct("kept_doc_id", "start")).alias("component_id"), F.min("kept_doc_id").alias("kept_doc_id"),
         )
         .where(F.col("words") >= min_words)

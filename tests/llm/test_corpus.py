@@ -112,6 +112,19 @@ def test_a_passage_inside_other_texts_is_found_and_cut(spark):
     assert [n for n, t in texts.items() if middle in t] == [1] and texts[50] == rows[12][1]
 
 
+def test_a_line_with_a_changed_word_is_found_whole(spark):
+    rows = []
+    for n in range(1, 31):
+        line = prose(60, 900 + n).split()
+        rows.append((n, "\n".join([prose(70, 1000 + n), " ".join(line), prose(70, 1100 + n)]), "xx", "a"))
+        line[30] = "changed"
+        rows.append((100 + n, "\n".join([prose(70, 1200 + n), " ".join(line), prose(70, 1300 + n)]), "xx", "a"))
+    found = {r["doc_id"]: r for r in passages.repeated_passages(docs(spark, rows)).collect()}
+    assert all(r["kept_doc_id"] == n - 100 for n, r in found.items())
+    # MinHash finds 97 of 100 lines this similar.
+    assert sum(r["words"] == 60 for r in found.values()) >= 26
+
+
 def test_paragraph_groups_equal_brute_force(spark):
     rng = random.Random(12)
     sets = {frozenset([*range(20 * (n % 7), 20 * (n % 7) + 12 - rng.randint(0, 3)), *(rng.randint(1000, 1400) for _ in range(rng.randint(0, 4)))]) for n in range(400)}
