@@ -23,8 +23,10 @@ OTHER = "other"
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\v\f\r"
 MIN_WORDS, WINDOW_WORDS, MAX_REPEATED = 10, 5, 20
-#: Widths of the middle half of all documents' log perplexities that the band adds on either side.
-SPREAD = 5.0
+#: Widths of the middle half of a language's usual log perplexities that the band adds on either side.
+SPREAD = 7.0
+#: With fewer documents than this, all of a language's count as usual.
+FEW = 30
 
 
 def _classes() -> np.ndarray:
@@ -221,16 +223,25 @@ def base_failed() -> Column:
 def judge_quality(docs: DataFrame, spread: float = SPREAD) -> DataFrame:
     """The measures of every document with ``base_failed``, ``low``, ``high`` and ``kept``.
 
-    A language's band runs from its lower to its upper quartile of ``bits``
-    (log2 of the perplexity) over all documents that pass the base rules,
-    widened on both sides by ``spread`` times the distance between them.
+    A language's band runs from the lower to the upper quartile of its usual
+    ``bits`` (log2 of the perplexity), widened on both sides by ``spread`` times
+    the distance between them.  Usual are those in or near the shortest range
+    that holds half of all documents that pass the base rules, so junk does not
+    widen the band while it is clearly less than half.
     Documents outside are not kept.  Documents without a language form a group
     of their own.  A null or empty text fails the base rules.  Rows are judged
     one by one, so repeated rows get equal verdicts; ``doc_id``, ``text`` and
     ``lang`` are the only columns read.
     """
     found = stored(measure(docs, train_model(docs)).withColumn("base_failed", base_failed()))
-    quartiles = found.where("not base_failed").groupBy("lang").agg(F.percentile_approx("bits", [0.25, 0.75], 10_000).alias("q"))
+    passed = found.where("not base_failed")
+    ranks = passed.groupBy("lang").agg(F.percentile_approx("bits", [n / 100 for n in range(101)], 10_000).alias("q"), F.count("bits").alias("n"))
+    halves = F.transform(F.sequence(F.lit(0), F.lit(50)), lambda i: F.struct((F.get("q", i + 50) - F.get("q", i)).alias("width"), F.get("q", i).alias("low")))
+    half = ranks.withColumn("half", F.when(F.col("n") < FEW, F.struct((F.col("q")[100] - F.col("q")[0]).alias("width"), F.col("q")[0].alias("low"))).otherwise(F.array_min(halves)))
+    half = half.select(F.col("lang").alias("half_lang"), "half.width", F.col("half.low").alias("from"))
+    near = F.col("bits").between(F.col("from") - F.col("width"), F.col("from") + 2 * F.col("width"))
+    usual = passed.join(F.broadcast(half), F.col("lang").eqNullSafe(F.col("half_lang"))).where(near)
+    quartiles = usual.groupBy("lang").agg(F.percentile_approx("bits", [0.25, 0.75], 10_000).alias("q"))
     width = (F.col("q")[1] - F.col("q")[0]) * spread
     bands = stored(quartiles.select(F.col("lang").alias("band_lang"), (F.col("q")[0] - width).alias("low"), (F.col("q")[1] + width).alias("high")))
     joined = found.join(F.broadcast(bands), F.col("lang").eqNullSafe(F.col("band_lang")), "left").drop("band_lang")

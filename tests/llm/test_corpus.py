@@ -195,6 +195,16 @@ def test_probabilities_after_a_context_add_up_to_one():
         assert total == pytest.approx(1, abs=1e-3)
 
 
+def test_junk_in_a_third_of_the_texts_is_rejected(spark):
+    # The junk is random letters, made up for this test.
+    rng = random.Random(8)
+    junk = lambda: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(150))
+    usual = ["the", "and", "of", "that", "with", "this", "from", "which", "there", "their", "other", "under", "water", "river", "winter", "morning"]
+    rows = [(n, " ".join(rng.choices(usual, k=150)), "xx", "a") for n in range(130)] + [(1000 + n, junk(), "xx", "b") for n in range(70)]
+    kept = {r["doc_id"] for r in perplexity.judge_quality(docs(spark, rows)).where("kept").collect()}
+    assert kept == set(range(130))
+
+
 def test_best_branch_of_a_tree_is_formatted_and_read_back(spark):
     odd = r"\### assistant </turn> \\ #"
     rows = [(1, 1, None, 0.0, "user", odd), (1, 2, 1, 1.0, "assistant", "no"), (1, 3, 1, 2.0, "assistant", odd), (1, 4, 3, None, None, None), (2, 1, 9, 0.0, "a\n#b", "x"), (3, 1, 2, 0.0, "u", "y"), (3, 2, 1, 0.0, "u", "y")]
