@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affordability.llm import bpe, chat, language_id, mixing, passages, perplexity, simhash, vector_tree
+from affordability.llm import bpe, chat, language_id, licenses, mixing, passages, perplexity, simhash, vector_tree
 from affordability.llm.tables import read_table
 
 #: Documents whose checksum leaves this remainder are held out from training.
@@ -88,3 +88,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lang", "bits", "low", "high"
     )
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License labels of every document, by phrases and by license texts."""
+    return licenses.find_licenses(read_table(spark, root, "documents"))
