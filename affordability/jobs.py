@@ -1,9 +1,10 @@
 """Runnable jobs: each takes a Spark session and the folder of source tables.
 
-Every job loads the six tables from ``<root>/<table>.parquet`` with their
-declared schemas and returns a lazy DataFrame.  Jobs that store tables
-write them under the session's checkpoint directory (shared storage on a
-cluster), in a fresh folder per run.
+Every job reads the tables it needs from ``<root>/<table>.parquet`` with their
+declared schemas and returns a lazy DataFrame.  Jobs that store tables take a
+destination ``dest``: a further run with the same one replaces its tables, and
+a stream goes on from its saved progress.  Without it they write to a fresh
+folder under the session's checkpoint directory (shared storage on a cluster).
 """
 
 from __future__ import annotations
@@ -18,13 +19,20 @@ from affordability.plans import panels as P
 from affordability.plans import quality as QA
 from affordability.plans import questions as Q
 from affordability.plans.cleaning import clean_fact_tables as _clean_fact_tables
+from affordability.plans import estimates as E
+from affordability.plans import price_index as PI
 from affordability.plans.panels import AnnualSeries
+from affordability.plans.price_cube import price_cube as _price_cube
+from affordability.plans.price_summaries import stored_price_quantiles as _stored_price_quantiles
+from affordability.plans.quarters import build_quarterly_panel
+from affordability.plans.research import research_on_clean_data as _research_on_clean_data
 from affordability.plans.research import research_run_all as _research_run_all
-from affordability.sources.sinks import run_folder
+from affordability.sources.sinks import read_stored, replace_table, run_folder
 from affordability.operators import series as S
 from affordability.sources.schemas import BRANCHES, CATEGORIES, ECONOMIES, PAYROLL, PRICES
 from affordability.sources.tables import load_sources, read_table, stream_source, table_path
 from affordability.streaming import annual_means as ST
+from affordability.streaming.price_alerts import start_price_alerts
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -102,20 +110,24 @@ def gdp_growth(spark: SparkSession, root: str) -> DataFrame:
 # -------------------------------------------------------------- stored tables
 
 
-def build_wage_price_panel(spark: SparkSession, root: str) -> DataFrame:
-    return P.build_wage_price_panel(spark, load_sources(spark, root), run_folder(spark, "panel"))
+def build_wage_price_panel(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    return P.build_wage_price_panel(spark, load_sources(spark, root), dest or run_folder(spark, "panel"))
 
 
-def build_macro_panel(spark: SparkSession, root: str) -> DataFrame:
-    return P.build_macro_panel(spark, load_sources(spark, root), run_folder(spark, "macro"))
+def build_macro_panel(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    return P.build_macro_panel(spark, load_sources(spark, root), dest or run_folder(spark, "macro"))
 
 
-def panel_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    return P.panel_roundtrip(spark, load_sources(spark, root), run_folder(spark, "panel_roundtrip"))
+def panel_roundtrip(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    return P.panel_roundtrip(spark, load_sources(spark, root), dest or run_folder(spark, "panel_roundtrip"))
 
 
-def research_run_all(spark: SparkSession, root: str) -> DataFrame:
-    return _research_run_all(spark, load_sources(spark, root), run_folder(spark, "research"))
+def research_run_all(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    return _research_run_all(spark, load_sources(spark, root), dest or run_folder(spark, "research"))
+
+
+def quarterly_price_wage_panel(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    return build_quarterly_panel(spark, load_sources(spark, root), dest or run_folder(spark, "quarterly_panel"))
 
 
 # -------------------------------------------------------------- the questions
@@ -284,11 +296,51 @@ def published_wage_check(spark: SparkSession, root: str) -> DataFrame:
     return CO.published_wage_check(load_sources(spark, root))
 
 
+def research_on_clean_data(spark: SparkSession, root: str) -> DataFrame:
+    return _research_on_clean_data(load_sources(spark, root))
+
+
+# -------------------------------------------------------------- indexes, totals and estimates
+
+
+def multilateral_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return PI.multilateral_price_index(annual_prices(spark, root))
+
+
+def price_break_years(spark: SparkSession, root: str) -> DataFrame:
+    return PI.price_break_years(annual_prices(spark, root))
+
+
+def price_cube(spark: SparkSession, root: str) -> DataFrame:
+    return _price_cube(_table(spark, root, PRICES), _table(spark, root, CATEGORIES))
+
+
+def stored_price_quantiles(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    return _stored_price_quantiles(spark, load_sources(spark, root), dest or run_folder(spark, "price_summaries"))
+
+
+def wage_mean_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return E.wage_mean_intervals(_table(spark, root, PAYROLL), _table(spark, root, BRANCHES))
+
+
+def regional_prices_filled(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """The complete table; the error measured on hidden cells is stored beside it, in ``hidden_cell_error``."""
+    base = dest or run_folder(spark, "regional_prices_filled")
+    filled, error = E.regional_prices_filled(_table(spark, root, PRICES), _table(spark, root, CATEGORIES))
+    replace_table(error, f"{base}/hidden_cell_error")
+    replace_table(filled, f"{base}/prices")
+    return read_stored(spark, f"{base}/prices", like=filled)
+
+
+def gini_filled(spark: SparkSession, root: str) -> DataFrame:
+    return E.gini_filled(_table(spark, root, ECONOMIES))
+
+
 # -------------------------------------------------------------- data checks
 
 
-def clean_fact_tables(spark: SparkSession, root: str) -> DataFrame:
-    return _clean_fact_tables(spark, load_sources(spark, root), run_folder(spark, "clean"))
+def clean_fact_tables(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    return _clean_fact_tables(spark, load_sources(spark, root), dest or run_folder(spark, "clean"))
 
 
 def validate_inputs(spark: SparkSession, root: str) -> DataFrame:
@@ -302,31 +354,31 @@ def year_coverage(spark: SparkSession, root: str) -> DataFrame:
 # -------------------------------------------------------------- streams
 
 
-def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
-    base = run_folder(spark, job)
+def _stream_folders(spark: SparkSession, job: str, dest: str | None) -> tuple[str, str]:
+    base = dest or run_folder(spark, job)
     return f"{base}/result", f"{base}/checkpoint"
 
 
-def stream_annual_wages(spark: SparkSession, root: str) -> DataFrame:
+def stream_annual_wages(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Annual wages kept by the stream after it has read the payroll table."""
     src = load_sources(spark, root)
-    result, checkpoint = _stream_folders(spark, "stream_annual_wages")
+    result, checkpoint = _stream_folders(spark, "stream_annual_wages", dest)
     ST.run_to_end(ST.start_annual_wages(spark, stream_source(root, PAYROLL), src.branches, result, checkpoint))
     return ST.read_result(spark, result, like=AnnualSeries.from_sources(src).wages)
 
 
-def stream_annual_prices(spark: SparkSession, root: str) -> DataFrame:
+def stream_annual_prices(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Annual prices kept by the stream after it has read the price table."""
     src = load_sources(spark, root)
-    result, checkpoint = _stream_folders(spark, "stream_annual_prices")
+    result, checkpoint = _stream_folders(spark, "stream_annual_prices", dest)
     ST.run_to_end(ST.start_annual_prices(spark, stream_source(root, PRICES), src.categories, result, checkpoint))
     return ST.read_result(spark, result, like=AnnualSeries.from_sources(src).prices)
 
 
-def stream_price_wage_gap(spark: SparkSession, root: str) -> DataFrame:
+def stream_price_wage_gap(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """The price-versus-wage answer kept by the stream over both fact tables."""
     src = load_sources(spark, root)
-    result, checkpoint = _stream_folders(spark, "stream_price_wage_gap")
+    result, checkpoint = _stream_folders(spark, "stream_price_wage_gap", dest)
     query = ST.start_price_wage_gap(
         spark,
         stream_source(root, PAYROLL),
@@ -340,6 +392,13 @@ def stream_price_wage_gap(spark: SparkSession, root: str) -> DataFrame:
     return ST.read_result(spark, result, like=Q.price_wage_gap(AnnualSeries.from_sources(src))).orderBy("year")
 
 
+def price_alert_stream(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """The price alerts kept by the stream after it has read the price table."""
+    result, checkpoint = _stream_folders(spark, "price_alert_stream", dest)
+    ST.run_to_end(start_price_alerts(spark, stream_source(root, PRICES), _table(spark, root, CATEGORIES), result, checkpoint))
+    return ST.read_result(spark, result)
+
+
 # -------------------------------------------------------------- finer detail
 
 

@@ -28,6 +28,16 @@ def judged_records(facts: DataFrame, code: str, codes: DataFrame, code_needed: b
     return records.join(known, code, "left").select(*facts.columns, "copies", reasons.alias("reasons"))
 
 
+def _fact_tables(src: Sources) -> tuple:
+    return (PAYROLL, src.payroll, "industry_branch_code", src.branches), (PRICES, src.prices, "category_code", src.categories)
+
+
+def usable_records(src: Sources) -> list[DataFrame]:
+    """The usable payroll records and the usable price records, each once."""
+    judged = [(facts, judged_records(facts, code, codes, code_needed=name == PRICES)) for name, facts, code, codes in _fact_tables(src)]
+    return [records.filter(F.size("reasons") == 0).select(*facts.columns) for facts, records in judged]
+
+
 def clean_fact_tables(spark: SparkSession, src: Sources, dest: str) -> DataFrame:
     """Store cleaned copies of both fact tables and a table of the bad records under ``dest``.
 
@@ -37,10 +47,7 @@ def clean_fact_tables(spark: SparkSession, src: Sources, dest: str) -> DataFrame
     """
     ensure_checkpoint_dir(spark)
     rejected = []
-    for name, facts, code, codes in (
-        (PAYROLL, src.payroll, "industry_branch_code", src.branches),
-        (PRICES, src.prices, "category_code", src.categories),
-    ):
+    for name, facts, code, codes in _fact_tables(src):
         judged = judged_records(facts, code, codes, code_needed=name == PRICES).checkpoint()
         replace_table(judged.filter(F.size("reasons") == 0).select(*facts.columns), f"{dest}/{name}")
         rejected.append(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,14 +88,27 @@ class Sources:
         }
 
 
-def load_sources(spark: SparkSession, root: str) -> Sources:
-    """Load all six tables from ``<root>/<table>.parquet``."""
-    frames = {n: read_table(spark, table_path(root, n), n) for n in SCHEMAS}
-    return Sources(
-        payroll=frames[PAYROLL],
-        branches=frames[BRANCHES],
-        prices=frames[PRICES],
-        categories=frames[CATEGORIES],
-        economies=frames[ECONOMIES],
-        countries=frames[COUNTRIES],
-    )
+class StoredSources:
+    """The six inputs under one folder; a table is opened when it is first used.
+
+    A job so runs without the tables that it does not need.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root = spark, root
+
+    def _open(self, name: str) -> DataFrame:
+        return read_table(self._spark, table_path(self._root, name), name)
+
+    payroll = cached_property(lambda self: self._open(PAYROLL))
+    branches = cached_property(lambda self: self._open(BRANCHES))
+    prices = cached_property(lambda self: self._open(PRICES))
+    categories = cached_property(lambda self: self._open(CATEGORIES))
+    economies = cached_property(lambda self: self._open(ECONOMIES))
+    countries = cached_property(lambda self: self._open(COUNTRIES))
+    by_name = Sources.by_name
+
+
+def load_sources(spark: SparkSession, root: str) -> StoredSources:
+    """The tables ``<root>/<table>.parquet``."""
+    return StoredSources(spark, root)

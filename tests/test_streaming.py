@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from affordability import jobs
 from affordability.plans import questions as Q
 from affordability.plans.panels import AnnualSeries
 from affordability.sources.schemas import BRANCHES, CATEGORIES, PAYROLL, PRICES
 from affordability.sources.tables import load_sources, read_table, table_path
 from affordability.streaming import annual_means as ST
+from affordability.streaming.price_alerts import start_price_alerts
 
 from tests.conftest import data_dir
 
@@ -96,3 +101,38 @@ def test_gap_stream_matches_batch_after_both_tables(spark, root, scratch):
         ST.run_to_end(query)
     expected = Q.price_wage_gap(AnnualSeries.from_sources(src))
     assert _sorted(ST.read_result(spark, result, like=expected)) == _sorted(expected)
+
+
+def _weekly(path: str, first_week: int, values: list[str]) -> None:
+    """Made-up national prices of category 1, one a week."""
+    monday = dt.datetime(2010, 1, 4)
+    rows = [{"id": first_week + n, "value": Decimal(v), "category_code": 1, "date_from": monday + dt.timedelta(weeks=first_week + n), "date_to": None, "region_code": None} for n, v in enumerate(values)]
+    kinds = [("id", pa.int64()), ("value", pa.decimal128(18, 2)), ("category_code", pa.int32()), ("date_from", pa.timestamp("us")), ("date_to", pa.timestamp("us")), ("region_code", pa.string())]
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(kinds)), path)
+
+
+def test_late_prices_withdraw_alerts_and_a_stopped_stream_goes_on(spark, root, scratch):
+    staging, landing = _landing(scratch, "prices")
+    os.makedirs(staging)
+    categories = read_table(spark, table_path(root, CATEGORIES), CATEGORIES).limit(1).selectExpr("1 AS code", "name", "price_value", "price_unit")
+    result, checkpoint = os.path.join(scratch, "alerts"), os.path.join(scratch, "ckpt")
+
+    def alerts_after(name: str, first_week: int, values: list[str]) -> list[tuple]:
+        _weekly(f"{staging}/{name}.parquet", first_week, values)
+        _land([f"{staging}/{name}.parquet"], landing)
+        ST.run_to_end(start_price_alerts(spark, landing, categories, result, checkpoint))
+        return [(r["week_start"], r["weekly_price"]) for r in spark.read.parquet(result).orderBy("week_start").collect()]
+
+    usual = ["10.00", "10.10"] * 30
+    assert alerts_after("a", 0, usual) == []
+    jump = dt.date(2010, 1, 4) + dt.timedelta(weeks=60)
+    assert alerts_after("b", 60, ["12.00"]) == [(jump, Decimal("12.00"))]
+    # A second, lower price of the same week arrives late and brings its mean back into the range.
+    assert alerts_after("c", 60, ["8.10"]) == []
+
+
+def test_a_stream_with_a_destination_resumes_there(spark, root, scratch):
+    first = _sorted(jobs.stream_annual_wages(spark, root, scratch))
+    batches = len(os.listdir(f"{scratch}/checkpoint/commits"))
+    assert _sorted(jobs.stream_annual_wages(spark, root, scratch)) == first
+    assert len(os.listdir(f"{scratch}/checkpoint/commits")) == batches
