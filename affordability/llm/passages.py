@@ -1,4 +1,12 @@
-"""Passages that repeat across documents, found by MinHash over paragraphs."""
+"""Passages that repeat across documents.
+
+Lines with nearly the same words are found by MinHash banding over their
+shingles.  Equal passages are found wherever they stand in a text: runs of a
+few words are picked so that any twenty words contain one, whatever stands
+around them.  Where such a run is shared with an earlier document, both texts
+are compared word by word from there on, across changed words, to find how far
+the passage reaches.
+"""
 
 from __future__ import annotations
 
@@ -10,21 +18,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from affordability.llm.bitmap import bitmap, may_hold
 from affordability.llm.components import connected_components
+from affordability.llm.running import salted_join
 from affordability.llm.tables import stored, with_package
-from affordability.llm.words import mixed, shingle_hashes, word_blocks
+from affordability.llm.words import WordBlock, mixed, shingle_hashes, word_blocks
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.95
 #: MinHash values that must all be equal in a band; one alone lets most unlike lines meet.
 BAND_VALUES = 2
-#: A piece begins where a word pair has the smallest hash of so many words to either side.
-CUT_REACH = 6
-#: Repeated paragraphs in a row make a passage from this many words on.
+#: Passages have at least this many words, and so do the lines that are compared.
 MIN_WORDS = 20
-
-PARAGRAPH = "doc_id long, start int, until int, word int, words int, mark long, bands array<long>, shingles array<int>"
+#: Words of an anchor, and neighbouring ones of which the smallest hash is picked.
+ANCHOR_WORDS, ANCHOR_WINDOW = 8, 12
+#: Words compared at once on either side of a shared anchor.
+REACH = 64
 
 
 def band_count(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
@@ -32,79 +42,104 @@ def band_count(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity**BAND_VALUES)))
 
 
-def paragraphs_of(texts: list[str | None], bands: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Cut texts into paragraphs: text number, first and end byte, first word, words, hash, MinHash values, shingles.
+def lines_of(block: WordBlock, bands: int) -> tuple[np.ndarray, ...]:
+    """Lines of at least ``MIN_WORDS`` words: first word, end, hash, MinHash values per band; and all shingles."""
+    size, text = len(block.hash), block.text
+    shingles = np.append(shingle_hashes(block.hash, SHINGLE_WORDS), np.zeros(min(size, SHINGLE_WORDS - 1), np.uint64))
+    breaks = np.cumsum((block.data == 10) | (block.data == 13))
+    begins = np.ones(size, bool)
+    begins[1:] = (text[1:] != text[:-1]) | (breaks[block.start[1:]] > breaks[block.end[:-1] - 1])
+    first = np.flatnonzero(begins)
+    until = np.append(first[1:], size)
+    first, until = (x[until - first >= MIN_WORDS] for x in (first, until))
+    values = np.zeros((len(first), bands), np.uint64)
+    if not len(first):
+        return first, until, np.zeros(0, np.uint64), values, shingles
+    spans = np.stack([first, until - SHINGLE_WORDS + 1], axis=1).ravel()
+    for n in range(bands * BAND_VALUES):
+        band = n // BAND_VALUES
+        values[:, band] = mixed(values[:, band] + np.minimum.reduceat(mixed(shingles, n + 1), spans)[::2], band + 1)
+    return first, until, mixed(np.add.reduceat(mixed(shingles, 99), spans)[::2]), values, shingles
+
 
-    Every text is cut twice.  Its lines are long enough to stay similar when a
-    few words change.  Its pieces of about a dozen words are cut at places that
-    depend only on the words nearby, so a passage that is copied into another
-    text is cut alike there, but for its ends.  A line that is one piece comes
-    once, and those with fewer words than a shingle are left out.
+def anchors_of(block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
+    """Picked runs of words: first word and hash.
+
+    A run is picked if its hash is the smallest of ``ANCHOR_WINDOW`` runs in a
+    row, so equal passages have equal picks.  In text that repeats itself at once no
+    run is smallest, and none is picked.
     """
-    for block in word_blocks(texts):
-        size, text = len(block.hash), block.text
-        if size < SHINGLE_WORDS:
-            continue
-        pairs = mixed(block.hash * np.uint64(3) + np.append(block.hash[1:], np.uint64(0)))
-        cut = np.ones(size, bool)
-        for reach in range(1, CUT_REACH + 1):
-            near = text[reach:] == text[:-reach]
-            cut[reach:] &= ~near | (pairs[reach:] < pairs[:-reach])
-            cut[:-reach] &= ~near | (pairs[:-reach] <= pairs[reach:])
-        cut[0] = True
-        cut[1:] |= text[1:] != text[:-1]
-        breaks = np.cumsum((block.data == 10) | (block.data == 13))
-        line = np.ones(size, bool)
-        line[1:] = (text[1:] != text[:-1]) | (breaks[block.start[1:]] > breaks[block.end[:-1] - 1])
-        shingles = np.append(shingle_hashes(block.hash, SHINGLE_WORDS), np.uint64(0))
-        summed, salted = mixed(shingles, 99), [mixed(shingles, n + 1) for n in range(bands * BAND_VALUES)]
-        for begins, others in ((cut, None), (line, cut)):
-            first = np.flatnonzero(begins)
-            until = np.append(first[1:], size)
-            wanted = until - first >= SHINGLE_WORDS
-            if others is not None:
-                pieces = np.append(np.cumsum(others), others.sum() + 1)
-                wanted &= ~(others[first] & np.append(others, True)[until] & (pieces[until] == pieces[first] + 1))
-            first, until = first[wanted], until[wanted]
-            if not len(first):
-                continue
-            stop = until - SHINGLE_WORDS + 1
-            spans = np.stack([first, stop], axis=1).ravel()
-            mark = mixed(np.add.reduceat(summed, spans)[::2])
-            values = np.zeros((len(first), bands), np.uint64)
-            for n, hashes in enumerate(salted):
-                band = n // BAND_VALUES
-                values[:, band] = mixed(values[:, band] + np.minimum.reduceat(hashes, spans)[::2], band + 1)
-            inside = np.zeros(len(shingles) + 1, np.int8)
-            np.add.at(inside, first, 1)
-            np.add.at(inside, stop, -1)
-            own = shingles[np.cumsum(inside[:-1]) > 0].astype(np.uint32).view(np.int32)
-            number = text[first]
-            origin = block.origin[number]
-            yield (
-                block.first_text + number, block.start[first] - origin, block.end[until - 1] - origin, first - np.searchsorted(text, number),
-                until - first, mark.view(np.int64), values.view(np.int64), stop - first, own,
-            )
-
-
-def paragraphs(docs: DataFrame, bands: int) -> DataFrame:
-    """The paragraphs of every document, whole texts cut; bytes count in UTF-8.  Without bands there are no MinHash values."""
+    hashes = shingle_hashes(block.hash, ANCHOR_WORDS)
+    text = block.text
+    whole = text[: len(hashes)] == text[ANCHOR_WORDS - 1 :] if len(hashes) else np.zeros(0, bool)
+    reached = np.ones(len(hashes), np.int8)
+    for back in (True, False):
+        alive = np.ones(len(hashes), bool)
+        for step in range(1, ANCHOR_WINDOW):
+            own, other = (slice(step, None), slice(None, -step)) if back else (slice(None, -step), slice(step, None))
+            alive[own] &= (hashes[other] > hashes[own]) | ~whole[other] | (text[: len(hashes)][other] != text[: len(hashes)][own])
+            reached += alive
+    found = np.flatnonzero(whole & (reached >= ANCHOR_WINDOW))
+    return found, mixed(hashes[found], 7)
+
+
+def _per_block(docs: DataFrame, schema: str, rows) -> DataFrame:
+    """``rows(ids, block)`` gives lists of columns for each block of whole texts."""
+    names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for number, start, until, word, words, mark, values, sizes, own in paragraphs_of(batch.column(1).to_pylist(), bands):
-                offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                columns = [
-                    pa.array(ids[number]), pa.array(start, pa.int32()), pa.array(until, pa.int32()),
-                    pa.array(word, pa.int32()), pa.array(words, pa.int32()), pa.array(mark),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(mark) + 1, dtype=np.int32) * bands), pa.array(values.ravel())),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(own)),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "until", "word", "words", "mark", "bands", "shingles"])
+            for block in word_blocks(batch.column(1).to_pylist()):
+                yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in rows(ids[block.first_text :], block)], names)
+
+    return with_package(docs).select("doc_id", "text").mapInArrow(run, schema)
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
+
+
+def shared_keys(docs: DataFrame, bands: int) -> DataFrame:
+    """Band values of unequal lines, and anchors of several documents."""
+
+    def rows(ids, block):
+        _, _, mark, values, _ = lines_of(block, bands)
+        at, anchors = anchors_of(block)
+        keys = np.concatenate([values.ravel(), anchors]).view(np.int64)
+        return keys, np.concatenate([np.repeat(mark, bands).view(np.int64), ids[block.text[at]]])
 
-    chosen = with_package(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return chosen.mapInArrow(run, PARAGRAPH)
+    found = _per_block(docs, "key long, item long", rows)
+    return found.groupBy("key").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low != high").select("key")
+
+
+def paragraphs(docs: DataFrame, bands: int, keys) -> DataFrame:
+    """Lines that share a band value with an unequal one: place and number of words, hash, band values, shingles."""
+
+    def rows(ids, block):
+        first, until, mark, values, shingles = lines_of(block, bands)
+        met = may_hold(keys.value, values).any(axis=1)
+        first, until, mark, values = first[met], until[met], mark[met], values[met]
+        sizes = until - first - SHINGLE_WORDS + 1
+        own = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return (
+            ids[block.text[first]], first - np.searchsorted(block.text, block.text[first]), until - first, mark.view(np.int64),
+            _lists(values.view(np.int64).ravel(), np.full(len(first), bands)), _lists(shingles[own].astype(np.uint32).view(np.int32), sizes),
+        )
+
+    return _per_block(docs, "doc_id long, word long, words long, mark long, bands array<long>, shingles array<int>", rows)
+
+
+def anchors(docs: DataFrame, keys) -> DataFrame:
+    """Anchors that several documents have: hash and place in the text."""
+
+    def rows(ids, block):
+        at, hashes = anchors_of(block)
+        met = may_hold(keys.value, hashes)
+        at, hashes = at[met], hashes[met]
+        return ids[block.text[at]], at - np.searchsorted(block.text, block.text[at]), hashes.view(np.int64)
+
+    return _per_block(docs, "doc_id long, word long, hash long", rows)
 
 
 def link_paragraphs(found: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -155,41 +190,136 @@ def link_paragraphs(found: DataFrame, similarity: float = SIMILARITY) -> DataFra
     return same.select(F.col("mark").alias("a"), F.col("lead").alias("b")).unionByName(across.select(F.col("mark").alias("a"), F.col("to").alias("b")))
 
 
+def similar_lines(found: DataFrame, similarity: float) -> DataFrame:
+    """Lines that an earlier document has too, in nearly the same words."""
+    groups = connected_components(link_paragraphs(found, similarity), "a", "b").withColumnRenamed("node", "mark")
+    lines = stored(found.select("doc_id", "word", "words", "mark").join(groups, "mark"))
+    first = lines.groupBy("component").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last")).where("kept_doc_id < last")
+    hits = salted_join(lines, first, ["component"], "mark").where("doc_id != kept_doc_id")
+    return hits.select("doc_id", F.col("word").alias("first"), (F.col("word") + F.col("words")).alias("last"), "kept_doc_id", F.col("component").alias("component_id"))
+
+
+def shared_runs(found: DataFrame) -> DataFrame:
+    """Runs of anchors in a row that the first document to have them has at the same distances."""
+    first = found.groupBy("hash").agg(F.min(F.struct("doc_id", "word")).alias("kept"), F.max("doc_id").alias("last")).where("kept.doc_id != last")
+    hits = salted_join(found, first.select("hash", "kept"), ["hash"], "doc_id").where("doc_id != kept.doc_id")
+    hits = hits.select("doc_id", "word", F.col("kept.doc_id").alias("kept_doc_id"), (F.col("word") - F.col("kept.word")).alias("shift"), "hash")
+    order = Window.partitionBy("doc_id", "kept_doc_id", "shift").orderBy("word")
+    apart = F.col("word") - F.lag("word").over(order) > ANCHOR_WINDOW + ANCHOR_WORDS
+    runs = hits.withColumn("run", F.sum(F.when(apart, 1).otherwise(0)).over(order))
+    return runs.groupBy("doc_id", "kept_doc_id", "shift", "run").agg(
+        F.min("word").alias("first"), (F.max("word") + ANCHOR_WORDS).alias("last"), F.min("hash").alias("component_id")
+    ).drop("run")
+
+
+def surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Up to ``REACH`` word hashes before (``side`` -1, nearest first) or after (1) each place of a document."""
+    wanted = places.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("word", "side")).alias("places"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, places = batch.column(0).to_pylist(), batch.column(2)
+            for block in word_blocks(batch.column(1).to_pylist()):
+                count = len(block.origin)
+                ends = np.searchsorted(block.text, np.arange(count + 1))
+                hashes = block.hash.astype(np.uint32).view(np.int32)
+                rows = []
+                for n in range(count):
+                    words = hashes[ends[n] : ends[n + 1]]
+                    own = places[block.first_text + n].values
+                    for word, side in zip(own.field("word").to_pylist(), own.field("side").to_pylist()):
+                        near = words[word : word + REACH] if side > 0 else words[max(word - REACH, 0) : word][::-1]
+                        rows.append((ids[block.first_text + n], word, side, near))
+                columns = list(zip(*rows))
+                yield pa.RecordBatch.from_arrays(
+                    [*[pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32()))], _lists(np.concatenate(columns[3]), [len(x) for x in columns[3]])],
+                    ["doc_id", "word", "side", "near"],
+                )
+
+    joined = docs.select("doc_id", "text").join(wanted, "doc_id")
+    found = with_package(joined).mapInArrow(run, "doc_id long, word long, side int, near array<int>")
+    return found.dropDuplicates(["doc_id", "word", "side"])
+
+
+def alike_words(own: list[np.ndarray], other: list[np.ndarray], similarity: float) -> np.ndarray:
+    """How many words from the start on stay similar: up to the last three equal words in a row with enough equal ones before."""
+    table = np.zeros((len(own), REACH + 2), bool)
+    table[:, :2] = True
+    for n, (a, b) in enumerate(zip(own, other)):
+        size = min(len(a), len(b))
+        table[n, 2 : size + 2] = a[:size] == b[:size]
+    same = table[:, 2:]
+    good = same & table[:, 1:-1] & table[:, :-2] & (np.cumsum(same, axis=1) >= similarity * np.arange(1, REACH + 1))
+    return np.where(good.any(axis=1), REACH - np.argmax(good[:, ::-1], axis=1), 0)
+
+
+def extended_runs(docs: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
+    """The runs with both ends moved to where the two documents part."""
+    ends = runs.select("*", F.inline(F.array(F.struct(F.col("first").alias("word"), F.lit(-1).alias("side")), F.struct(F.col("last").alias("word"), F.lit(1).alias("side")))))
+    ends = stored(ends.withColumn("kept_word", F.col("word") - F.col("shift")))
+    places = ends.select("doc_id", "word", "side").union(ends.select("kept_doc_id", "kept_word", "side"))
+    near = stored(surroundings(docs, places))
+    both = ends.join(near, ["doc_id", "word", "side"])
+    both = salted_join(both, near.toDF("kept_doc_id", "kept_word", "side", "other"), ["kept_doc_id", "kept_word", "side"], "doc_id")
+
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, other = ([np.asarray(x.values) for x in batch.column(c)] for c in ("near", "other"))
+            more = alike_words(own, other, similarity)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(more, pa.int64())], [*batch.schema.names[:-2], "more"])
+
+    run_of = ["doc_id", "kept_doc_id", "shift", "first", "last", "component_id"]
+    moved = with_package(both.select(*run_of, "side", "near", "other"))
+    moved = moved.mapInArrow(run, "doc_id long, kept_doc_id long, shift long, first long, last long, component_id long, side int, more long")
+    more = lambda side: F.sum(F.when(F.col("side") == side, F.col("more")).otherwise(0))
+    found = moved.groupBy(*run_of).agg(more(-1).alias("before"), more(1).alias("after"))
+    return found.select("doc_id", "kept_doc_id", "component_id", (F.col("first") - F.col("before")).alias("first"), (F.col("last") + F.col("after")).alias("last"))
+
+
 def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of documents that an earlier document (by ``doc_id``) has too.
 
     Returns ``doc_id``, ``start`` and ``until`` (bytes of the UTF-8 text),
-    ``words``, ``kept_doc_id`` (the smallest id that has one of its paragraphs)
-    and ``component_id`` (that paragraph's group).  Of each paragraph, the
-    smallest id that has it keeps it.  Repeats within one document don't
+    ``words``, ``kept_doc_id`` (the smallest id that has a part of it) and
+    ``component_id`` (the group of that part).  Repeats within one document don't
     count, and neither do passages of fewer than ``min_words`` words.  Null and
-    empty texts have none.  ``doc_id`` must not be null; rows that repeat an id
-    count as one document.  Other columns are ignored.
+    empty texts have none, and neither have rows without ``doc_id``; rows that
+    repeat an id count as one document.  Other columns are ignored.
     """
-    groups = connected_components(link_paragraphs(paragraphs(docs, band_count(similarity, recall)), similarity), "a", "b")
-    found = paragraphs(docs, 0)
-    seen = found.groupBy("mark").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    grouped = seen.join(groups, seen.mark == groups.node, "left").withColumn("component_id", F.coalesce("component", "mark"))
-    alone = grouped.where("component is null and low < high").select("mark", "component_id", F.col("low").alias("kept_doc_id"))
-    joined = grouped.where("component is not null").select("mark", "component_id", "low", "high")
-    joined = stored(joined)
-    first = joined.groupBy("component_id").agg(F.min("low").alias("kept_doc_id"), F.max("high").alias("last")).where("kept_doc_id < last")
-    repeated = stored(alone.unionByName(joined.join(first, "component_id").select("mark", "component_id", "kept_doc_id")))
-    hits = found.select("doc_id", "start", "until", "word", "words", "mark").join(repeated, "mark").where("doc_id != kept_doc_id").drop("mark").distinct()
-    # Lines and pieces overlap, so a run of them counts its words by their places in the text.
-    order = Window.partitionBy("doc_id").orderBy("start", "until")
-    hits = hits.withColumn("last", F.col("word") + F.col("words"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
+    bands = band_count(similarity, recall)
+    keys = bitmap(shared_keys(docs, bands))
+    lines = similar_lines(stored(paragraphs(docs, bands, keys)), similarity)
+    runs = extended_runs(docs, stored(shared_runs(stored(anchors(docs, keys)))), similarity)
+    spans = runs.select(lines.columns).unionByName(lines)
+    order = Window.partitionBy("doc_id").orderBy("first", "last")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = hits.withColumn("begins", F.when(F.col("word") <= reached, 0).otherwise(1)).withColumn("run", F.sum("begins").over(order))
-    return (
-        runs.groupBy("doc_id", "run")
-        .agg(
-            F.min("start").alias("start"), F.max("until").alias("until"), (F.max("last") - F.min("word")).alias("words"),
-            F.min_by("component_id", F.struct("kept_doc_id", "start")).alias("component_id"), F.min("kept_doc_id").alias("kept_doc_id"),
-        )
-        .where(F.col("words") >= min_words)
-        .drop("run")
+    spans = spans.withColumn("begins", F.when(F.col("first") <= reached, 0).otherwise(1)).withColumn("run", F.sum("begins").over(order))
+    whole = spans.groupBy("doc_id", "run").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.min(F.struct("kept_doc_id", "first", "component_id")).alias("kept")
     )
+    whole = whole.where(F.col("last") - F.col("first") >= min_words)
+    return byte_places(docs, stored(whole.select("doc_id", "first", "last", "kept.kept_doc_id", "kept.component_id")))
+
+
+def byte_places(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``spans`` of words with their first and end byte."""
+    fields = ("first", "last", "kept_doc_id", "component_id")
+    wanted = docs.join(spans.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("spans")), "doc_id")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, spans = batch.column(0).to_pylist(), batch.column(2)
+            for block in word_blocks(batch.column(1).to_pylist()):
+                for n, origin in enumerate(block.origin):
+                    first, last, kept, group = (spans[block.first_text + n].values.field(f).to_numpy(zero_copy_only=False) for f in fields)
+                    begin = np.searchsorted(block.text, n)
+                    columns = np.full(len(first), ids[block.first_text + n]), block.start[begin + first] - origin, block.end[begin + last - 1] - origin, last - first, kept, group
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "until", "words", "kept_doc_id", "component_id"])
+
+    schema = "doc_id long, start long, until long, words long, kept_doc_id long, component_id long"
+    return with_package(wanted.select("doc_id", "text", "spans")).mapInArrow(run, schema).distinct()
 
 
 def remove_repeated_passages(docs: DataFrame, **options) -> DataFrame:
