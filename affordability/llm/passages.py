@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from affordability.llm.bitmap import bitmap, may_hold
 from affordability.llm.components import connected_components
-from affordability.llm.running import salted_join
+from affordability.llm.running import hot_join, salted_join
 from affordability.llm.tables import stored, with_package
 from affordability.llm.words import WordBlock, mixed, shingle_hashes, word_blocks
 
@@ -33,8 +33,8 @@ BAND_VALUES = 2
 MIN_WORDS = 20
 #: Words of an anchor, and neighbouring ones of which the smallest hash is picked.
 ANCHOR_WORDS, ANCHOR_WINDOW = 8, 12
-#: Words compared at once on either side of a shared anchor.
-REACH = 64
+#: Words compared on either side of a shared anchor.  A longer equal part has an anchor of its own.
+REACH = 32
 
 
 def band_count(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
@@ -201,8 +201,9 @@ def similar_lines(found: DataFrame, similarity: float) -> DataFrame:
 
 def shared_runs(found: DataFrame) -> DataFrame:
     """Runs of anchors in a row that the first document to have them has at the same distances."""
-    first = found.groupBy("hash").agg(F.min(F.struct("doc_id", "word")).alias("kept"), F.max("doc_id").alias("last")).where("kept.doc_id != last")
-    hits = salted_join(found, first.select("hash", "kept"), ["hash"], "doc_id").where("doc_id != kept.doc_id")
+    first = found.groupBy("hash").agg(F.min(F.struct("doc_id", "word")).alias("kept"), F.max("doc_id").alias("last"), F.count("*").alias("rows"))
+    first = stored(first.where("kept.doc_id != last").drop("last"))
+    hits = hot_join(found, first, ["hash"], "rows").where("doc_id != kept.doc_id")
     hits = hits.select("doc_id", "word", F.col("kept.doc_id").alias("kept_doc_id"), (F.col("word") - F.col("kept.word")).alias("shift"), "hash")
     order = Window.partitionBy("doc_id", "kept_doc_id", "shift").orderBy("word")
     apart = F.col("word") - F.lag("word").over(order) > ANCHOR_WINDOW + ANCHOR_WORDS
@@ -259,8 +260,9 @@ def extended_runs(docs: DataFrame, runs: DataFrame, similarity: float) -> DataFr
     ends = stored(ends.withColumn("kept_word", F.col("word") - F.col("shift")))
     places = ends.select("doc_id", "word", "side").union(ends.select("kept_doc_id", "kept_word", "side"))
     near = stored(surroundings(docs, places))
-    both = ends.join(near, ["doc_id", "word", "side"])
-    both = salted_join(both, near.toDF("kept_doc_id", "kept_word", "side", "other"), ["kept_doc_id", "kept_word", "side"], "doc_id")
+    kept = ["kept_doc_id", "kept_word", "side"]
+    other = near.toDF(*kept, "other").join(ends.groupBy(*kept).agg(F.count("*").alias("rows")), kept)
+    both = hot_join(ends, stored(other), kept, "rows").join(near, ["doc_id", "word", "side"])
 
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,12 +282,13 @@ def extended_runs(docs: DataFrame, runs: DataFrame, similarity: float) -> DataFr
 def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of documents that an earlier document (by ``doc_id``) has too.
 
-    Returns ``doc_id``, ``start`` and ``until`` (bytes of the UTF-8 text),
-    ``words``, ``kept_doc_id`` (the smallest id that has a part of it) and
-    ``component_id`` (the group of that part).  Repeats within one document don't
-    count, and neither do passages of fewer than ``min_words`` words.  Null and
-    empty texts have none, and neither have rows without ``doc_id``; rows that
-    repeat an id count as one document.  Other columns are ignored.
+    Returns ``doc_id``, ``first_word`` (from 0), ``words``, ``kept_doc_id`` (the
+    smallest id that has a part of it) and ``component_id`` (the group of that
+    part).  Words are runs of characters other than ASCII white space.  Repeats
+    within one document don't count, and neither do passages of fewer than
+    ``min_words`` words.  Null and empty texts have none, and neither have rows
+    without ``doc_id``; rows that repeat an id count as one document.  Other
+    columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     bands = band_count(similarity, recall)
@@ -297,29 +300,19 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("begins", F.when(F.col("first") <= reached, 0).otherwise(1)).withColumn("run", F.sum("begins").over(order))
     whole = spans.groupBy("doc_id", "run").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.min(F.struct("kept_doc_id", "first", "component_id")).alias("kept")
+        F.min("first").alias("first_word"), (F.max("last") - F.min("first")).alias("words"), F.min(F.struct("kept_doc_id", "first", "component_id")).alias("kept")
     )
-    whole = whole.where(F.col("last") - F.col("first") >= min_words)
-    return byte_places(docs, stored(whole.select("doc_id", "first", "last", "kept.kept_doc_id", "kept.component_id")))
+    return whole.where(F.col("words") >= min_words).select("doc_id", "first_word", "words", "kept.kept_doc_id", "kept.component_id")
 
 
-def byte_places(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``spans`` of words with their first and end byte."""
-    fields = ("first", "last", "kept_doc_id", "component_id")
-    wanted = docs.join(spans.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("spans")), "doc_id")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, spans = batch.column(0).to_pylist(), batch.column(2)
-            for block in word_blocks(batch.column(1).to_pylist()):
-                for n, origin in enumerate(block.origin):
-                    first, last, kept, group = (spans[block.first_text + n].values.field(f).to_numpy(zero_copy_only=False) for f in fields)
-                    begin = np.searchsorted(block.text, n)
-                    columns = np.full(len(first), ids[block.first_text + n]), block.start[begin + first] - origin, block.end[begin + last - 1] - origin, last - first, kept, group
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "until", "words", "kept_doc_id", "component_id"])
-
-    schema = "doc_id long, start long, until long, words long, kept_doc_id long, component_id long"
-    return with_package(wanted.select("doc_id", "text", "spans")).mapInArrow(run, schema).distinct()
+def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without the given spans of words (first, number), in order."""
+    block = next(word_blocks([text]))
+    data, at, rest = text.encode(), 0, []
+    for first, words in spans:
+        rest.append(data[at : block.start[first]])
+        at = block.end[first + words - 1]
+    return b"".join([*rest, data[at:]]).decode()
 
 
 def remove_repeated_passages(docs: DataFrame, **options) -> DataFrame:
@@ -329,13 +322,22 @@ def remove_repeated_passages(docs: DataFrame, **options) -> DataFrame:
     with ``n_chars`` (if there) to match.  Options are those of
     :func:`repeated_passages`.
     """
-    spans = repeated_passages(docs, **options).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "until"))).alias("_spans"))
-    data = F.encode("text", "UTF-8")
-    starts = F.concat(F.array(F.lit(0)), F.transform("_spans", lambda s: s["until"]))
-    ends = F.concat(F.transform("_spans", lambda s: s["start"]), F.array(F.octet_length("text")))
-    rest = F.zip_with(starts, ends, lambda a, b: F.decode(F.substring(data, a + 1, b - a), "UTF-8"))
-    joined = docs.join(spans, "doc_id", "left")
-    cut = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(rest, "")))
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return cut.where(F.col("_spans").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
+    spans = repeated_passages(docs, **options).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_spans"))
+    names = docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns, texts, kept = batch.columns[:-1], batch.column("text").to_pylist(), np.ones(len(batch), bool)
+            lengths = batch.column("n_chars").to_pylist() if "n_chars" in names else []
+            for n in np.flatnonzero(batch.column("_spans").is_valid().to_numpy(zero_copy_only=False)):
+                texts[n] = cut_words(texts[n], [(s["first_word"], s["words"]) for s in batch.column("_spans")[n].as_py()])
+                kept[n] = bool(texts[n].strip(" \t\n\v\f\r"))
+                if "n_chars" in names:
+                    lengths[n] = len(texts[n])
+            columns[names.index("text")] = pa.array(texts, batch.schema.field("text").type)
+            if lengths:
+                columns[names.index("n_chars")] = pa.array(lengths, batch.schema.field("n_chars").type)
+            yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(kept))
+
+    marked = with_package(docs.join(spans, "doc_id", "left").select(*docs.columns, "_spans"))
+    return marked.mapInArrow(run, docs.schema)

@@ -46,3 +46,17 @@ def salted_join(df: DataFrame, once: DataFrame, keys: Sequence[str], spread: str
     left = df.withColumn("_salt", F.pmod(F.col(spread), F.lit(SALTS)).cast("int"))
     right = once.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return left.join(right, [*keys, "_salt"]).drop("_salt")
+
+
+def hot_join(df: DataFrame, once: DataFrame, keys: Sequence[str], rows: str) -> DataFrame:
+    """Inner join with a table that has each key once and, in ``rows``, how many rows of ``df`` have it.
+
+    Keys of more than a thousandth of all rows, so fewer than a thousand, are
+    broadcast and their rows stay where they are; all others are joined by a
+    shuffle.  Both tables are read twice and should be stored.
+    """
+    total = once.agg(F.sum(rows)).first()[0] or 0
+    is_hot = F.col(rows) * 1000 > total
+    hot = F.broadcast(once.where(is_hot).drop(rows))
+    rest = df.join(F.broadcast(once.where(is_hot).select(*keys)), keys, "left_anti")
+    return df.join(hot, keys).unionByName(rest.join(once.where(~is_hot).drop(rows), keys))

@@ -31,9 +31,7 @@ def found_shares(spark, length: int, change: int | None = None, gap: str = " ",
     shares = dict.fromkeys(places, 0.0)
     for r in passages.repeated_passages(table).collect():
         assert r["kept_doc_id"] == r["doc_id"] - 1000
-        text = dict(rows)[r["doc_id"]].encode()
-        first = len(text[: r["start"]].split())
-        assert len(text[r["start"] : r["until"]].split()) == r["words"]
+        first = r["first_word"]
         begin, end = places[r["doc_id"]], places[r["doc_id"]] + length
         # Nothing but the copy is taken, save for a word or two that happen to be equal.
         assert first >= begin - 3 and first + r["words"] <= end + 3
@@ -41,6 +39,10 @@ def found_shares(spark, length: int, change: int | None = None, gap: str = " ",
     return list(shares.values())
 
 
+def test_words_are_cut_with_the_blanks_between_them():
+    assert passages.cut_words(" a é  b\nc d ", [(1, 2), (4, 1)]) == " a \nc  "
+
+
 def test_exact_copies_are_found_whole(spark):
     for length in (20, 25, 35, 80):
         assert min(found_shares(spark, length)) == 1
