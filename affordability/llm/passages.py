@@ -190,6 +190,16 @@ def link_paragraphs(found: DataFrame, similarity: float = SIMILARITY) -> DataFra
     return same.select(F.col("mark").alias("a"), F.col("lead").alias("b")).unionByName(across.select(F.col("mark").alias("a"), F.col("to").alias("b")))
 
 
+def lines_to_compare(found: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
+    """The lines but for those that ``runs`` cover already, whose words are known to repeat."""
+    line, run = found.select("doc_id", "word", "words", "mark").alias("line"), runs.alias("run")
+    shared = F.least(F.col("run.last"), F.col("line.word") + F.col("line.words")) - F.greatest(F.col("run.first"), F.col("line.word"))
+    most = line.join(run, F.col("line.doc_id") == F.col("run.doc_id"), "left").groupBy("line.doc_id", "line.word", "line.words", "line.mark").agg(F.max(shared).alias("shared"))
+    left = most.where(F.coalesce("shared", F.lit(0)) < similarity * F.col("words")).select("doc_id", "word", "mark")
+    # A line that is compared for one document is compared for all that have it.
+    return stored(found.join(left.select("mark").distinct(), "mark", "left_semi"))
+
+
 def similar_lines(found: DataFrame, similarity: float) -> DataFrame:
     """Lines that an earlier document has too, in nearly the same words."""
     groups = connected_components(link_paragraphs(found, similarity), "a", "b").withColumnRenamed("node", "mark")
@@ -238,8 +248,7 @@ def surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
                 )
 
     joined = docs.select("doc_id", "text").join(wanted, "doc_id")
-    found = with_package(joined).mapInArrow(run, "doc_id long, word long, side int, near array<int>")
-    return found.dropDuplicates(["doc_id", "word", "side"])
+    return with_package(joined).mapInArrow(run, "doc_id long, word long, side int, near array<int>")
 
 
 def alike_words(own: list[np.ndarray], other: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -274,7 +283,8 @@ def extended_runs(docs: DataFrame, runs: DataFrame, similarity: float) -> DataFr
     run_of = ["doc_id", "kept_doc_id", "shift", "first", "last", "component_id"]
     moved = with_package(both.select(*run_of, "side", "near", "other"))
     moved = moved.mapInArrow(run, "doc_id long, kept_doc_id long, shift long, first long, last long, component_id long, side int, more long")
-    more = lambda side: F.sum(F.when(F.col("side") == side, F.col("more")).otherwise(0))
+    # Rows that repeat an id give the same surroundings several times.
+    more = lambda side: F.max(F.when(F.col("side") == side, F.col("more")).otherwise(0))
     found = moved.groupBy(*run_of).agg(more(-1).alias("before"), more(1).alias("after"))
     return found.select("doc_id", "kept_doc_id", "component_id", (F.col("first") - F.col("before")).alias("first"), (F.col("last") + F.col("after")).alias("last"))
 
@@ -293,8 +303,8 @@ def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     bands = band_count(similarity, recall)
     keys = bitmap(shared_keys(docs, bands))
-    lines = similar_lines(stored(paragraphs(docs, bands, keys)), similarity)
-    runs = extended_runs(docs, stored(shared_runs(stored(anchors(docs, keys)))), similarity)
+    runs = stored(extended_runs(docs, stored(shared_runs(stored(anchors(docs, keys)))), similarity))
+    lines = similar_lines(lines_to_compare(stored(paragraphs(docs, bands, keys)), runs, similarity), similarity)
     spans = runs.select(lines.columns).unionByName(lines)
     order = Window.partitionBy("doc_id").orderBy("first", "last")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
