@@ -59,6 +59,7 @@ class TokenAutomaton:
 
     def _spell(self, vocab: dict[str, int], byte_of: dict[str, int], word_end: str) -> None:
         self.start: dict = {}
+        self.longest = max(map(len, vocab), default=0)
         for token, number in vocab.items():
             ends = token.endswith(word_end) and token != word_end
             spelled = [byte_of[c] for c in (token[: -len(word_end)] if ends else token)]
@@ -103,7 +104,7 @@ class TokenAutomaton:
     def _labels_from(self, symbols: list[int], start: int) -> list[tuple[int, int]]:
         """The tokens spelled from ``start`` on, shortest first, and where they end."""
         row, end, found = self.start, start, []
-        for symbol in symbols[start:]:
+        for symbol in symbols[start : start + self.longest]:
             row = row.get(symbol)
             if row is None:
                 break

@@ -2,8 +2,9 @@
 
 A formatted turn is ``### role``, a line break, the text and ``</turn>`` with a
 line break.  Inside roles and texts a backslash stands before each backslash
-and ``#``, before the slash of ``</`` and, in roles, before line breaks, so
-that neither mark can occur there and the texts can be restored.
+and ``#`` and before the slash of ``</``, and line breaks in roles are written
+``\\n``, so that neither mark can occur there, a role ends at the first line
+break, and both can be restored.
 """
 
 from __future__ import annotations
@@ -25,6 +26,11 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def unescape_role(role: Column) -> Column:
+    """As :func:`unescape`, with line breaks; escaped backslashes are set apart first."""
+    return F.array_join(F.transform(F.split(role, r"\\\\"), lambda part: unescape(F.replace(part, F.lit("\\n"), F.lit("\n")))), "\\")
+
+
 def threads(conversations: DataFrame) -> DataFrame:
     """Turns as reply trees of one branch each: every row answers the one before it.
 
@@ -94,7 +100,7 @@ def format_paths(nodes: DataFrame, per_tree: int | None = 1) -> DataFrame:
     ``learned``: first character (from 1) and length of each assistant text in
     ``formatted``, the loss mask.
     """
-    role = F.regexp_replace(escape(F.coalesce("role", F.lit(""))), "\n", r"\\$0")
+    role = F.replace(escape(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit("\\n"))
     head = F.concat(F.lit(OPEN), role, F.lit("\n"))
     body = escape(F.coalesce("text", F.lit("")))
     turns = choose_paths(nodes, per_tree).join(
@@ -113,10 +119,12 @@ def format_paths(nodes: DataFrame, per_tree: int | None = 1) -> DataFrame:
 def read_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation: an array of ``role`` and ``text``."""
     turns = F.filter(F.split(formatted, CLOSE), lambda t: F.length(t) > 0)
-    head = r"(?s)^### ((?:[^\\\n]|\\.)*)\n"
+    end = lambda t: F.locate("\n", t)
     return F.transform(
         turns,
-        lambda t: F.struct(unescape(F.regexp_extract(t, head, 1)).alias("role"), unescape(F.regexp_replace(t, head, "")).alias("text")),
+        lambda t: F.struct(
+            unescape_role(F.substring(t, F.lit(len(OPEN) + 1), end(t) - len(OPEN) - 1)).alias("role"), unescape(F.substring(t, end(t) + 1, F.length(t))).alias("text")
+        ),
     )
 
 

@@ -64,13 +64,14 @@ class Texts:
         self.reach = max((len(w) + slack(len(w)) for w in self.words), default=0)
         self.known = np.zeros(1 << _TABLE_BITS, bool)
         self.known[[run & (1 << _TABLE_BITS) - 1 for run, _, _ in self.runs]] = True
+        self.hashes = np.array(sorted({run for run, _, _ in self.runs}), np.int64).view(np.uint64)
 
 
 def scan(docs: DataFrame, texts: Texts) -> DataFrame:
     """Per document its number of words, the runs that a known text may have, and the words around them.
 
-    Every run of the whole text is looked up in a table of hash ends; those
-    that no text has mostly stay behind here rather than in the join.
+    Every run of the whole text is looked up; those that no known text has
+    stay behind here rather than in the join.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +84,7 @@ def scan(docs: DataFrame, texts: Texts) -> DataFrame:
                 for size in texts.sizes:
                     hashes = shingle_hashes(block.hash, size)
                     found = np.flatnonzero(texts.known[hashes & np.uint64((1 << _TABLE_BITS) - 1)])
-                    found = found[block.text[found] == block.text[found + size - 1]]
+                    found = found[(block.text[found] == block.text[found + size - 1]) & np.isin(hashes[found], texts.hashes)]
                     at.append(found)
                     runs.append(hashes[found])
                 at, runs = np.concatenate(at), np.concatenate(runs)

@@ -22,14 +22,19 @@ MAX_LABELLED = 5_000
 EXTRA_WORDS = 8
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg)\b[^<>]*>.*?(?:</\1\s*>|\Z)|<[!?][^<>]*>"
+    r"|<(/?)([a-zA-Z][^\s/<>]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*)>",
     re.S | re.I,
 )
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements that don't end a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements whose end tag may be left out before one of the same kind, unless one of the containers is open in between.
+IMPLIED_ENDS = {
+    **dict.fromkeys(["li"], ({"li"}, {"ul", "ol", "menu"})), **dict.fromkeys(["dt", "dd"], ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(["td", "th"], ({"td", "th"}, {"table"})), "tr": ({"tr", "td", "th"}, {"table"}), "option": ({"option"}, {"select"}),
+}
 BLOCK_IN_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 
@@ -45,9 +50,11 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str]]:
     open_tags: list[tuple[str, tuple[str, ...]]] = []
     text: list[str] = []
     path: tuple[str, ...] = ()
-    at = 0
+    at, blank = 0, True
 
     def close_block() -> None:
+        nonlocal blank
+        blank = True
         if text:
             joined = " ".join(html.unescape("".join(text)).split())
             if joined:
@@ -55,10 +62,11 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str]]:
             text.clear()
 
     def add(part: str) -> None:
-        nonlocal path
+        nonlocal path, blank
         if part:
-            if not text or not "".join(text).strip():
+            if blank and not part.isspace():
                 path = tuple(name for _, names in open_tags for name in names)
+                blank = False
             text.append(part)
 
     for tag in MARKUP.finditer(page):
@@ -82,6 +90,13 @@ def blocks_of(page: str) -> list[tuple[tuple[str, ...], str]]:
             continue
         if name in BLOCK_IN_P and any(t == "p" for t, _ in open_tags):
             del open_tags[max(i for i, (t, _) in enumerate(open_tags) if t == "p") :]
+        if name in IMPLIED_ENDS:
+            ended, containers = IMPLIED_ENDS[name]
+            for depth in range(len(open_tags) - 1, -1, -1):
+                if open_tags[depth][0] in containers:
+                    break
+                if open_tags[depth][0] in ended:
+                    del open_tags[depth:]
         if name not in VOID:
             words = [w.lower() for groups in NAMES.findall(tag[4]) for w in "".join(groups).split()] if tag[4] else []
             open_tags.append((name, (name, *(f".{w}" for w in words))))

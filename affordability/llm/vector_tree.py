@@ -59,23 +59,25 @@ class Tree:
                 found.append(node)
         return found
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves for a query, best bin first.
+    def visits(self, query: np.ndarray, wanted: int, rows: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first ``wanted`` leaves for a query, best bin first.
 
+        More are opened while they hold fewer than ``least`` rows, by ``rows`` of each leaf.
         A priority queue holds the nodes met so far by the distance of their
         centres; the nearest is opened next, wherever in the tree it is.
         """
         # The query keeps its direction; its length doesn't change the order of inner products.
         target = np.append(query * (self.radius / max(np.sqrt((query**2).sum()), 1e-300)), 0.0)
         distance = ((self.centres - target) ** 2).sum(axis=1)
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < most:
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < wanted or held < least):
             _, node = heapq.heappop(queue)
             if len(self.children[node]):
                 for child in self.children[node].tolist():
                     heapq.heappush(queue, (float(distance[child]), child))
             else:
                 found.append(node)
+                held += rows.get(node, 0) if rows else 0
         return found
 
 
@@ -174,8 +176,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
 
     The tree is fitted on about ``SAMPLE`` rows, but every row is put into a
     leaf.  About ``TRIALS`` queries are also answered exactly; how many leaves
-    they need for the wanted recall is how many all queries visit.  Leaves of
-    any size are compared in blocks.
+    they need for the wanted recall is how many all queries visit, and more if
+    these hold too few rows.  Leaves of any size are compared in blocks.
     """
     double = F.transform("embedding", lambda x: x.cast("double"))
     rows = vectors.where(usable(F.col("embedding"))).select(F.col("vec_id").cast("long"), double.alias("embedding"), F.coalesce(is_query, F.lit(False)).alias("asks"))
@@ -203,7 +205,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
     trials = [tuple(r) for r in placed.where("asks").where(share(TRIALS, most["asks"])).select("vec_id", "embedding").orderBy("vec_id").limit(2 * TRIALS).collect()]
     visits = _visits_for(placed, tree, trials, k, recall)
 
-    bins = pack_leaves(tree, dict(placed.groupBy("leaf").count().collect()))
+    held = dict(placed.groupBy("leaf").count().collect())
+    bins = pack_leaves(tree, held)
     bin_of = F.create_map(*(F.lit(x) for leaf, (number, _) in bins.items() for x in (leaf, number)))
     blocks_of = F.create_map(*(F.lit(x) for number, n in {b: n for b, n in bins.values()}.items() for x in (number, n)))
 
@@ -213,7 +216,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
                 rows = []
                 for vec, query in frame[["vec_id", "embedding"]].iloc[at : at + 512].itertuples(index=False):
                     wanted: dict[int, list[int]] = {}
-                    for leaf in shared.value.visits(np.asarray(query), visits):
+                    for leaf in shared.value.visits(np.asarray(query), visits, held, k + 1):
                         if leaf in bins:
                             wanted.setdefault(bins[leaf][0], []).append(leaf)
                     rows += [(vec, query, number, leaves) for number, leaves in wanted.items()]
