@@ -33,16 +33,12 @@ def byte_symbols() -> list[str]:
 
 
 class TokenAutomaton:
-    """A deterministic automaton over tokens that accepts exactly the BPE encodings.
+    """Finds the only sequence of tokens that merging would leave of a word.
 
-    It has one state for each token last read.  It starts with an arc between
-    any two single symbols, and each merge ``(u, v) -> w`` in turn adds a
-    gadget: a state ``w`` that takes over the arcs into ``u`` and those out of
-    ``v``, while the arc from ``u`` to ``v`` goes.  Of the arcs, only those
-    that texts ask for are worked out, by going back through the gadgets, and
-    kept in the transition table.
-
-    A second table spells the labels out byte by byte.
+    A trie spells the tokens out byte by byte.  Two tokens may follow each other
+    if no merge would have joined or cut them; this is found by undoing the
+    merges that made them, one after another.  The answers for token pairs
+    that texts ask for are kept; the table of all pairs is never built.
     """
 
     def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], word_end: str):
@@ -81,12 +77,12 @@ class TokenAutomaton:
         return known
 
     def _trace(self, x: int, y: int) -> bool:
-        """Go back through the gadgets that gave the arc from ``x`` to ``y``.
+        """Undo the newer token's merge until two single symbols or a joining pair are left.
 
-        ``before`` is the rank from which cuts no longer matter: the arc was
-        copied to a newer state by then.  In a merge of a token with itself the
-        leftmost pair joins first, so a cut of the same rank still holds for
-        arcs into the new state.
+        ``before`` is the rank from which joining pairs no longer matter: one of
+        their tokens was part of a larger one by then.  In a merge of a token with
+        itself the leftmost pair joins first, so a pair of the same rank still
+        joins if the right token was undone.
         """
         before = len(self.cut) + 1
         while True:
