@@ -1,10 +1,12 @@
-"""Byte-pair encoding by a token automaton, and decoding by its arc labels."""
+"""Byte-pair encoding by an automaton compiled from the merges, and decoding by its arc labels."""
 
 from __future__ import annotations
 
 import json
 import unicodedata
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +16,14 @@ from pyspark.sql import functions as F
 
 from affordability.llm.tables import with_package
 
-#: Words and arcs kept per worker process, so that its memory stays bounded.
+#: Words kept per worker process, so that its memory stays bounded.
 CACHED_WORDS = 400_000
-CACHED_ARCS = 1_000_000
 #: Added to the last byte of a word, whose tokens carry the word-end mark.
 WORD_END = 256
 #: Where a row of the spelling table holds the token spelled so far.
 SPELLED = -1
+#: The column of tokens that no arc leads to.
+NEVER = 1
 #: Control characters that ``str.split`` takes for white space and the pattern doesn't.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -32,26 +35,77 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in shown else chr(next(spare)) for b in range(256)]
 
 
+@dataclass(frozen=True)
+class Transitions:
+    """Which token may follow which: a row of bits for each state, a column for each kind of token.
+
+    State 0 is the start; ``state`` holds the state that each token leads to.
+    """
+
+    rows: np.ndarray
+    state: np.ndarray
+    column: np.ndarray
+
+
+def compile_merges(merges: list[tuple[int, int, int]], tokens: int, last: set[int]) -> Transitions:
+    """Build the automaton by adding one gadget for each merge (left, right, joined), in order.
+
+    At first every token may follow every other.  A merge takes the arc from
+    ``left`` to ``right`` away.  The joined token is entered wherever ``left``
+    is and leads where ``right`` does at that time, so it shares their column
+    and state until a later merge tells them apart.  If earlier merges leave no
+    ``left`` before a ``right``, nothing leads to the joined token.  Tokens in
+    ``last`` end a word and need no state.
+    """
+    rows = np.full((1024, 128), 255, np.uint8)
+    rows[:, 0] ^= 1 << NEVER
+    state, column = [0] * tokens, [0] * tokens
+    # The first state and the first two columns are never given up, so they count as shared.
+    in_state, in_column = [tokens + 1], [tokens + 1, tokens + 1]
+    for left, right, joined in merges:
+        if not rows[state[left], column[right] >> 3] >> (column[right] & 7) & 1:
+            column[joined] = NEVER
+            continue
+        if joined not in last:
+            state[joined] = state[right]
+            in_state[state[right]] += 1
+        if in_state[state[left]] > 1:
+            shared, own = state[left], len(in_state)
+            in_state[shared] -= 1
+            in_state.append(1)
+            if own == len(rows):
+                rows = np.concatenate([rows, np.zeros_like(rows)])
+            rows[own] = rows[shared]
+            state[left] = own
+        if in_column[column[right]] > 1:
+            shared, own = column[right], len(in_column)
+            in_column[shared] -= 1
+            in_column.append(1)
+            if own == rows.shape[1] * 8:
+                rows = np.concatenate([rows, np.zeros_like(rows)], axis=1)
+            bits = (rows[:, shared >> 3] >> (shared & 7) & 1) << (own & 7)
+            rows[:, own >> 3] = rows[:, own >> 3] & (255 ^ 1 << (own & 7)) | bits
+            column[right] = own
+        rows[state[left], column[right] >> 3] &= 255 ^ 1 << (column[right] & 7)
+        column[joined] = column[left]
+        in_column[column[left]] += 1
+    return Transitions(rows[: len(in_state), : len(in_column) // 8 + 1].copy(), np.array(state), np.array(column))
+
+
 class TokenAutomaton:
     """Finds the only sequence of tokens that merging would leave of a word.
 
-    A trie spells the tokens out byte by byte.  Two tokens may follow each other
-    if no merge would have joined or cut them; this is found by undoing the
-    merges that made them, one after another.  The answers for token pairs
-    that texts ask for are kept; the table of all pairs is never built.
+    A trie finds the labels that the word's next bytes spell; the compiled
+    transitions tell which of them the current state has an arc for.
     """
 
-    def __init__(self, vocab: dict[str, int], merges: list[tuple[str, str]], word_end: str):
-        symbols = byte_symbols()
+    def __init__(self, vocab: dict[str, int], word_end: str, transitions: Transitions):
         self.labels = {i: token for token, i in vocab.items()}
-        self.parts: dict[int, tuple[int, int]] = {}
-        self.cut: dict[tuple[int, int], int] = {}
-        self.made: dict[int, int] = {}
-        for rank, (left, right) in enumerate(merges, 1):
-            u, v, w = vocab[left], vocab[right], vocab[left + right]
-            self.parts[w], self.cut[u, v], self.made[w] = (u, v), rank, rank
-        self.arcs: dict[int, bool] = {}
-        self._spell(vocab, {c: b for b, c in enumerate(symbols)}, word_end)
+        self.bits = transitions.rows.tobytes()
+        self.row = (transitions.state * transitions.rows.shape[1]).tolist()
+        self.byte = (transitions.column >> 3).tolist()
+        self.mask = (1 << (transitions.column & 7)).tolist()
+        self._spell(vocab, {c: b for b, c in enumerate(byte_symbols())}, word_end)
 
     def _spell(self, vocab: dict[str, int], byte_of: dict[str, int], word_end: str) -> None:
         self.start: dict = {}
@@ -66,37 +120,6 @@ class TokenAutomaton:
                 row = row.setdefault(symbol, {})
             row[SPELLED] = number
 
-    def has_arc(self, x: int, y: int) -> bool:
-        """Whether token ``y`` may follow token ``x``."""
-        key = x << 32 | y
-        known = self.arcs.get(key)
-        if known is None:
-            if len(self.arcs) >= CACHED_ARCS:
-                self.arcs.clear()
-            known = self.arcs[key] = self._trace(x, y)
-        return known
-
-    def _trace(self, x: int, y: int) -> bool:
-        """Undo the newer token's merge until two single symbols or a joining pair are left.
-
-        ``before`` is the rank from which joining pairs no longer matter: one of
-        their tokens was part of a larger one by then.  In a merge of a token with
-        itself the leftmost pair joins first, so a pair of the same rank still
-        joins if the right token was undone.
-        """
-        before = len(self.cut) + 1
-        while True:
-            rank = self.cut.get((x, y))
-            if rank is not None and rank < before:
-                return False
-            made_x, made_y = self.made.get(x, 0), self.made.get(y, 0)
-            if not made_x and not made_y:
-                return True
-            if made_x > made_y:
-                x, before = self.parts[x][1], made_x
-            else:
-                y, before = self.parts[y][0], made_y + 1
-
     def _labels_from(self, symbols: list[int], start: int) -> list[tuple[int, int]]:
         """The tokens spelled from ``start`` on, shortest first, and where they end."""
         row, end, found = self.start, start, []
@@ -110,25 +133,23 @@ class TokenAutomaton:
         return found
 
     def encode(self, piece: bytes) -> list[int]:
-        """The tokens of one pre-split word.
+        """The tokens of one pre-split word: the labels of the arcs that lead through it.
 
-        Takes the longest label that the last token has an arc to, and steps
-        back where none leads on.  As a prefix has one encoding only, no
-        position is entered twice.
+        Takes the longest label that the state has an arc for, and steps back
+        where none leads on.  As a prefix has one encoding only, no position is
+        entered twice.
         """
         symbols = [*piece]
         symbols[-1] += WORD_END
         tokens: list[int] = []
         open_labels = [self._labels_from(symbols, 0)]
-        arcs = self.arcs
+        bits, byte, mask = self.bits, self.byte, self.mask
         while True:
             labels = open_labels[-1]
+            row = self.row[tokens[-1]] if tokens else 0
             while labels:
                 token, end = labels.pop()
-                if not tokens:
-                    break
-                known = arcs.get(tokens[-1] << 32 | token)
-                if known or known is None and self.has_arc(tokens[-1], token):
+                if bits[row + byte[token]] & mask[token]:
                     break
             else:
                 open_labels.pop()
@@ -140,6 +161,15 @@ class TokenAutomaton:
             open_labels.append(self._labels_from(symbols, end))
 
 
+@cache
+def transitions_of(definition: str) -> Transitions:
+    """The compiled merges of a vocabulary file."""
+    model = json.loads(definition)["model"]
+    vocab, word_end = model["vocab"], model["end_of_word_suffix"]
+    merges = [(vocab[left], vocab[right], vocab[left + right]) for left, right in model["merges"]]
+    return compile_merges(merges, max(vocab.values(), default=0) + 1, {i for token, i in vocab.items() if token.endswith(word_end)})
+
+
 class Tokenizer:
     """Encodes and decodes texts by a vocabulary file with word-end BPE.
 
@@ -149,10 +179,10 @@ class Tokenizer:
     their own ids.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, transitions: Transitions | None = None):
         spec = json.loads(definition)
         model = spec["model"]
-        self.automaton = TokenAutomaton(model["vocab"], [tuple(m) for m in model["merges"]], model["end_of_word_suffix"])
+        self.automaton = TokenAutomaton(model["vocab"], model["end_of_word_suffix"], transitions or transitions_of(definition))
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pattern = regex.compile(split["pattern"]["Regex"])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -204,12 +234,12 @@ class _Words(dict):
 _LOADED: dict[int, Tokenizer] = {}
 
 
-def _loaded(definition: str) -> Tokenizer:
-    """The tokenizer of a definition, compiled once per worker process."""
+def _loaded(definition: str, transitions: Transitions) -> Tokenizer:
+    """The tokenizer of a definition, set up once per worker process."""
     key = hash(definition)
     if key not in _LOADED:
         _LOADED.clear()
-        _LOADED[key] = Tokenizer(definition)
+        _LOADED[key] = Tokenizer(definition, transitions)
     return _LOADED[key]
 
 
@@ -236,13 +266,13 @@ def decode_texts(encoded: DataFrame, definition: str, keep: tuple[str, ...] = ("
 
 def _mapped(df, column, kind, definition, keep, made, made_type, apply) -> DataFrame:
     spark: SparkSession = df.sparkSession
-    shared = spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast((definition, transitions_of(definition)))
     chosen = df.select(*keep, F.col(column).cast(kind).alias(made))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema[: len(keep)])
     out = "string" if made == "decoded" else "binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _loaded(shared.value)
+        tokenizer = _loaded(*shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)

@@ -102,6 +102,39 @@ def test_tokens_equal_those_of_the_tokenizers_library():
         assert own.decode(own.encode(text)) == other.decode(ids, skip_special_tokens=False)
 
 
+def test_compiled_merges_equal_merging_in_order():
+    rng = random.Random(21)
+    for _ in range(60):
+        names, merges = ["a", "b", "c"], []
+        while len(merges) < 12:
+            left, right = rng.choice(names), rng.choice(names)
+            if left + right not in names:
+                names.append(left + right)
+                merges.append((left, right))
+        number = {name: n for n, name in enumerate(names)}
+        arcs = bpe.compile_merges([(number[x], number[y], number[x + y]) for x, y in merges], len(names), set())
+        for _ in range(60):
+            tokens = rng.choices("abc", k=rng.randint(1, 14))
+            word = "".join(tokens)
+            for left, right in merges:
+                n = 0
+                while n < len(tokens) - 1:
+                    if (tokens[n], tokens[n + 1]) == (left, right):
+                        tokens[n : n + 2] = [left + right]
+                    n += 1
+            # Every way to cut the word that the automaton accepts.
+            paths, accepted = [(0, 0, [])], []
+            while paths:
+                at, state, cut = paths.pop()
+                if at == len(word):
+                    accepted.append(cut)
+                for name in names:
+                    column = arcs.column[number[name]]
+                    if at < len(word) and word.startswith(name, at) and arcs.rows[state, column >> 3] >> (column & 7) & 1:
+                        paths.append((at + len(name), arcs.state[number[name]], [*cut, name]))
+            assert accepted == [tokens]
+
+
 def test_a_passage_inside_other_texts_is_found_and_cut(spark):
     passage = prose(60, 70)
     rows = [(n, f"{prose(150, 100 + n)} {passage} {prose(150, 200 + n)}", "xx", "a") for n in range(1, 13)] + [(50 + n, prose(300, 300 + n), "xx", "a") for n in range(5)]
