@@ -220,19 +220,58 @@ def test_repeated_words_and_lines_equal_a_plain_count():
     assert perplexity.repeated_lines("a\n\na\n \n\nb\na") == 2
 
 
-def test_probabilities_after_a_context_add_up_to_one():
-    codes = np.concatenate([perplexity.gram_codes(prose(2000, s)) for s in range(3)]).astype(np.int64)
-    model = perplexity.kneser_ney({1: np.unique(codes, return_counts=True)}, {"xx": 1})
-    for context in codes[100:110] >> perplexity.BITS:
-        total = model.probability(1, (context << perplexity.BITS) + np.arange(32)).sum()
-        assert total == pytest.approx(1, abs=1e-3)
-
-
-def test_junk_in_a_third_of_the_texts_is_rejected(spark):
+def plain_kneser_ney(texts: list[str]) -> dict[str, float]:
+    """Probability of the last character of each 4-gram, counted and combined one by one."""
+    padded = ["\0\0\0" + t for t in texts]
+    counts = {4: Counter(t[i : i + 4] for t in padded for i in range(len(t) - 3))}
+    for order in (3, 2, 1):
+        counts[order] = Counter(g[1:] for g in counts[order + 1])
+    found = {"": 1 / 65536}
+    for order in (1, 2, 3, 4):
+        sizes = Counter(counts[order].values())
+        base = sizes[1] / (sizes[1] + 2 * sizes[2]) if sizes[1] else 0
+        cuts = {k: min(max(k - (k + 1) * base * sizes[k + 1] / sizes[k] if sizes[k] and sizes[k + 1] else (k if sizes[k] else 0), 0.05), k - 0.1) for k in (2, 3)}
+        cut = {g: 1 if n == 1 else cuts[min(n, 3)] for g, n in counts[order].items()}
+        total, lost = Counter(), Counter()
+        for g, n in counts[order].items():
+            total[g[:-1]] += n
+            lost[g[:-1]] += cut[g]
+        found |= {g: (n - cut[g] + lost[g[:-1]] * found[g[1:]]) / total[g[:-1]] for g, n in counts[order].items()}
+    return {g: p for g, p in found.items() if len(g) == 4}
+
+
+def test_model_equals_a_plain_computation(spark):
+    texts = [*(prose(300, s).lower() for s in range(3)), "водa вода и ещё вода", "水と水の水"]
+    rows = [(n, t, "xx", "a") for n, t in enumerate(texts)] + [(9, "another language", None, "a"), (10, None, "xx", "a"), (11, "", "xx", "a")]
+    grams = docs(spark, rows).where("lang = 'xx'")
+    found = {r["code"] & (1 << 64) - 1: r["bits"] for r in perplexity.gram_bits(perplexity.count_grams(grams)).collect()}
+    plain = plain_kneser_ney(texts)
+    assert len(found) == len(plain)
+    for gram, probability in plain.items():
+        assert found[sum(ord(c) << 16 * (3 - n) for n, c in enumerate(gram))] == pytest.approx(-np.log2(probability), rel=1e-4)
+
+
+def test_bits_are_the_same_however_the_model_is_sliced(spark):
+    rows = [(n, prose(200, n), lang, "a") for n, lang in enumerate(["xx", "yy", None, "xx", "zz"] * 3)]
+    rows += [*rows[:2], (None, prose(50, 1), "xx", "a"), (40, "...", "xx", "a")]
+    whole, cut = ({tuple(r[:3]): r[3] for r in perplexity.text_bits(docs(spark, rows), size).collect()} for size in (perplexity.SLICE, 700))
+    assert len(whole) == 17 and list(whole.values()).count(None) == 1
+    assert cut == {k: v if v is None else pytest.approx(v) for k, v in whole.items()}
+
+
+@pytest.mark.parametrize(
+    ("usual", "letters"),
+    [
+        ("the and of that with this from which there their other under water river winter morning".split(), "abcdefghijklmnopqrstuvwxyz"),
+        ("который человек время вода река зима утро этот между потом очень через город дорога и на".split(), "абвгдежзийклмнопрстуфхцчшщъыьэюя"),
+        ("我们 他们 今天 明天 河水 冬天 早上 学校 老师 学生 朋友 中国 城市 道路 时间 工作".split(), "".join(map(chr, range(0x4E00, 0x5E00)))),
+    ],
+    ids=["latin", "cyrillic", "chinese"],
+)
+def test_junk_in_a_third_of_the_texts_is_rejected(spark, usual, letters):
     # The junk is random letters, made up for this test.
     rng = random.Random(8)
-    junk = lambda: " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(150))
-    usual = ["the", "and", "of", "that", "with", "this", "from", "which", "there", "their", "other", "under", "water", "river", "winter", "morning"]
+    junk = lambda: " ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(150))
     rows = [(n, " ".join(rng.choices(usual, k=150)), "xx", "a") for n in range(130)] + [(1000 + n, junk(), "xx", "b") for n in range(70)]
     kept = {r["doc_id"] for r in perplexity.judge_quality(docs(spark, rows)).where("kept").collect()}
     assert kept == set(range(130))
