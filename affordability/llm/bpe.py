@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -101,7 +101,7 @@ class TokenAutomaton:
 
     def __init__(self, vocab: dict[str, int], word_end: str, transitions: Transitions):
         self.labels = {i: token for token, i in vocab.items()}
-        self.bits = transitions.rows.tobytes()
+        self.bits = memoryview(transitions.rows.reshape(-1))
         self.row = (transitions.state * transitions.rows.shape[1]).tolist()
         self.byte = (transitions.column >> 3).tolist()
         self.mask = (1 << (transitions.column & 7)).tolist()
@@ -256,27 +256,40 @@ def encode_texts(docs: DataFrame, definition: str, keep: tuple[str, ...] = ("doc
     a null or empty text.  Texts are encoded whole; rows are independent, so
     repeated rows give repeated results.  Other columns are ignored.
     """
-    return _mapped(docs, "text", "string", definition, keep, "token_ids", pa.binary(), lambda t, x: t.encode(x))
+    return _mapped(docs, "text", "string", definition, keep, "token_ids binary", lambda t, x: (t.encode(x),))
+
+
+def encode_and_decode(docs: DataFrame, definition: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``encode_texts`` with the column ``decoded`` beside it, made by the same workers from the ids."""
+
+    def both(tokenizer: Tokenizer, text: str | None) -> tuple[bytes, str]:
+        ids = tokenizer.encode(text)
+        return ids, tokenizer.decode(ids)
+
+    return _mapped(docs, "text", "string", definition, keep, "token_ids binary, decoded string", both)
 
 
 def decode_texts(encoded: DataFrame, definition: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` and ``decoded`` (string) of rows with ``token_ids``; null ids give an empty text."""
-    return _mapped(encoded, "token_ids", "binary", definition, keep, "decoded", pa.large_string(), lambda t, x: t.decode(x or b""))
+    return _mapped(encoded, "token_ids", "binary", definition, keep, "decoded string", lambda t, x: (t.decode(x or b""),))
 
 
-def _mapped(df, column, kind, definition, keep, made, made_type, apply) -> DataFrame:
+def _mapped(df: DataFrame, column: str, kind: str, definition: str, keep: tuple[str, ...], made: str, apply: Callable[[Tokenizer, object], tuple]) -> DataFrame:
+    """``keep`` and the columns ``made``, whose values ``apply`` gives for each value of ``column``."""
     spark: SparkSession = df.sparkSession
     shared = spark.sparkContext.broadcast((definition, transitions_of(definition)))
-    chosen = df.select(*keep, F.col(column).cast(kind).alias(made))
+    chosen = df.select(*keep, F.col(column).cast(kind).alias("value"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema[: len(keep)])
-    out = "string" if made == "decoded" else "binary"
+    names, types = zip(*(x.split() for x in made.split(", ")))
+    types = [{"binary": pa.binary(), "string": pa.string()}[t] for t in types]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _loaded(*shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                values = pa.array([apply(tokenizer, x.as_py()) for x in part.column(len(keep))], pa.binary() if out == "binary" else pa.string())
-                yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], values], part.schema.names)
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                values = zip(*(apply(tokenizer, x.as_py()) for x in part.column(len(keep))))
+                columns = [pa.array(v, t) for v, t in zip(values, types)]
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *columns], [*part.schema.names[: len(keep)], *names])
 
-    return with_package(chosen).mapInArrow(run, f"{schema}, {made} {out}")
+    return with_package(chosen).mapInArrow(run, f"{schema}, {made}")

@@ -39,12 +39,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     definition = vocabulary()
-    encoded = bpe.encode_texts(read_table(spark, root, "documents"), definition)
-    both = bpe.decode_texts(encoded.withColumn("ids", F.col("token_ids")), definition, keep=("doc_id", "ids"))
+    both = bpe.encode_and_decode(read_table(spark, root, "documents"), definition)
     return both.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
 
